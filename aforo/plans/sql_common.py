@@ -12,8 +12,8 @@ RAW_DAILY_READINGS_CTE = """
 raw_daily AS (
   SELECT source_file, line_no, loaded_at, raw_line,
          split_part(raw_line, ';', 1) AS station_code,
-         strptime(split_part(raw_line, ';', 3), ['%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M'])::TIMESTAMP AS ts,
-         CAST(replace(NULLIF(split_part(raw_line, ';', 4), ''), ',', '.') AS DOUBLE) AS value
+         try_strptime(split_part(raw_line, ';', 3), ['%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M'])::TIMESTAMP AS ts,
+         TRY_CAST(replace(NULLIF(split_part(raw_line, ';', 4), ''), ',', '.') AS DOUBLE) AS value
   FROM daily_lines
   WHERE regexp_matches(raw_line, '^[0-9]')
 )"""
@@ -42,8 +42,8 @@ raw_z AS (
 FIELDED_READINGS_CTE = """
 fielded AS (
   SELECT id_estacion AS station_code,
-         strptime(fecha, ['%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M'])::TIMESTAMP AS ts,
-         CAST(replace(valor, ',', '.') AS DOUBLE) AS value
+         try_strptime(fecha, ['%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M'])::TIMESTAMP AS ts,
+         TRY_CAST(replace(valor, ',', '.') AS DOUBLE) AS value
   FROM daily_readings
   WHERE valor IS NOT NULL AND valor <> ''
 )"""
@@ -60,7 +60,7 @@ EXPORT_CANDIDATES_CTE = """
 export_candidates AS (
   SELECT g.station_id, g.fill_rule, e.fecha, e.valor, e.frecuencia,
          TRY_CAST(substr(e.fecha, 1, 10) AS DATE) AS reading_date,
-         CASE WHEN regexp_full_match(e.valor, '[0-9]+(\\.[0-9]+)?') THEN CAST(e.valor AS DOUBLE) END AS value,
+         CASE WHEN regexp_full_match(e.valor, '[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(e.valor AS DOUBLE) END AS value,
          regexp_replace(e.nombre_estacion, '\\s*\\[.*\\]', '') = g.station_name AS name_ok,
          e.descripcion_serie = g.series_label AS series_ok,
          (g.cutoff IS NULL OR TRY_CAST(substr(e.fecha, 1, 10) AS DATE) < g.cutoff) AS before_cutoff,
@@ -87,8 +87,8 @@ export_monthly AS (
 MONTHLY_LINES_CTE = """
 monthly_values AS (
   SELECT g.station_id, m.source_file, m.line_no,
-         strptime(split_part(m.raw_line, ';', 1), '%d/%m/%Y')::DATE AS d,
-         CAST(replace(NULLIF(split_part(m.raw_line, ';', 2), ''), ',', '.') AS DOUBLE) AS value
+         try_strptime(split_part(m.raw_line, ';', 1), '%d/%m/%Y')::DATE AS d,
+         TRY_CAST(replace(NULLIF(split_part(m.raw_line, ';', 2), ''), ',', '.') AS DOUBLE) AS value
   FROM monthly_lines m JOIN gauge_stations g ON g.feed_file = m.source_file
   WHERE regexp_matches(m.raw_line, '^[0-9]')
 )"""
