@@ -37,3 +37,28 @@ def test_matches_reference_sql(spark, sf_mid, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+from aforo.plans import quality
+
+QUALITY_CASES = [
+    (quality.export_quarantine, quality.EXPORT_QUARANTINE_SQL),
+    (quality.export_station_names, quality.EXPORT_STATION_NAMES_SQL),
+    (quality.registry_conflicts, quality.REGISTRY_CONFLICTS_SQL),
+    (quality.export_series_catalog, quality.EXPORT_SERIES_CATALOG_SQL),
+    (quality.unknown_gauges, quality.UNKNOWN_GAUGES_SQL),
+    (quality.feed_layout_coverage, quality.FEED_LAYOUT_COVERAGE_SQL),
+    (quality.raw_line_rejects, quality.RAW_LINE_REJECTS_SQL),
+    (quality.daily_parse_errors, quality.DAILY_PARSE_ERRORS_SQL),
+    (quality.monthly_key_violations, quality.MONTHLY_KEY_VIOLATIONS_SQL),
+    (quality.duplicate_daily_readings, quality.DUPLICATE_DAILY_READINGS_SQL),
+    (quality.listed_gap_audit, quality.LISTED_GAP_AUDIT_SQL),
+    (quality.registry_validation, quality.REGISTRY_VALIDATION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", QUALITY_CASES, ids=[c[0].__name__ for c in QUALITY_CASES])
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_quality_report_matches_reference_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(job(spark, folder), folder, sql)
