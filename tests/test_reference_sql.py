@@ -62,3 +62,28 @@ QUALITY_CASES = [
 def test_quality_report_matches_reference_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+from aforo.plans import hydrology
+
+HYDROLOGY_CASES = [
+    (hydrology.rolling_12m_mean, hydrology.ROLLING_12M_MEAN_SQL),
+    (hydrology.year_over_year_change, hydrology.YEAR_OVER_YEAR_CHANGE_SQL),
+    (hydrology.annual_max_flow, hydrology.ANNUAL_MAX_FLOW_SQL),
+    (hydrology.station_coverage, hydrology.STATION_COVERAGE_SQL),
+    (hydrology.regional_monthly_mean, hydrology.REGIONAL_MONTHLY_MEAN_SQL),
+    (hydrology.low_flow_7day, hydrology.LOW_FLOW_7DAY_SQL),
+    (hydrology.flow_percentiles, hydrology.FLOW_PERCENTILES_SQL),
+    (hydrology.annual_mean_trend, hydrology.ANNUAL_MEAN_TREND_SQL),
+    (hydrology.running_record_highs, hydrology.RUNNING_RECORD_HIGHS_SQL),
+    (hydrology.hot_gauge_diurnal_profile, hydrology.HOT_GAUGE_DIURNAL_PROFILE_SQL),
+    (hydrology.subdaily_to_daily, hydrology.SUBDAILY_TO_DAILY_SQL),
+    (hydrology.hot_gauges_wide, hydrology.HOT_GAUGES_WIDE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", HYDROLOGY_CASES, ids=[c[0].__name__ for c in HYDROLOGY_CASES])
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_hydrology_matches_reference_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(job(spark, folder), folder, sql)
