@@ -46,7 +46,7 @@ def export_monthly(export: DataFrame, registry: DataFrame) -> DataFrame:
     return monthly_mean(clean, ["station_id"], ts="reading_date")
 
 
-def export_feed(export: DataFrame, registry: DataFrame, gaps: DataFrame) -> DataFrame:
+def export_feed(export: DataFrame, registry: DataFrame, gaps: DataFrame, check_collisions: bool = True) -> DataFrame:
     """Export monthly means plus appended climatology rows for listed months.
 
     Only gauges whose fill rule is ``append_listed`` append, and only their
@@ -55,7 +55,7 @@ def export_feed(export: DataFrame, registry: DataFrame, gaps: DataFrame) -> Data
     monthly = export_monthly(export, registry).select("station_id", "year", "month", "monthly_value")
     appenders = registry.filter(F.col("fill_rule") == FILL_APPEND_LISTED).select("station_id")
     listed = gaps.filter(F.col("action") == "append").join(appenders, "station_id", "left_semi")
-    return append_listed_gaps(monthly, listed, ["station_id"])
+    return append_listed_gaps(monthly, listed, ["station_id"], check_collisions=check_collisions)
 
 
 def monthly_lines_feed(lines: DataFrame, registry: DataFrame, check_key: bool = True) -> DataFrame:

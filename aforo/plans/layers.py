@@ -28,7 +28,7 @@ from aforo.operators.gapfill import patch_listed_gaps
 from aforo.plans.climate import raw_daily_filled
 from aforo.plans.feeds import export_feed, fielded_daily_monthly, monthly_lines_feed
 from aforo.sources.landing import landing_rows
-from aforo.sources.storage import Warehouse, new_work_dir
+from aforo.sources.storage import Warehouse, cut_lineage, new_work_dir
 from aforo.sources.tables import (
     FILL_BLANK_MONTHS,
     FILL_PATCH_LISTED,
@@ -97,7 +97,9 @@ def feed_rows(t: LandedTables) -> DataFrame:
     """
     reg = t.gauge_stations
     orders = reg.select("station_id", "load_order")
-    export = export_feed(t.hydro_export, reg.filter(F.col("layout") == LAYOUT_EXPORT), t.gap_periods)
+    export = export_feed(
+        t.hydro_export, reg.filter(F.col("layout") == LAYOUT_EXPORT), t.gap_periods, check_collisions=False
+    )
     raw_codes = reg.filter(F.col("layout") == LAYOUT_DAILY_RAW).select("station_id", "station_code")
     raw = raw_daily_filled(t).join(raw_codes, "station_code", "inner").drop("station_code")
     fielded_codes = reg.filter(F.col("layout") == LAYOUT_DAILY_FIELDED).select("station_id", "station_code")
@@ -106,7 +108,9 @@ def feed_rows(t: LandedTables) -> DataFrame:
         .join(fielded_codes, "station_code", "inner")
         .select("station_id", "year", "month", "monthly_value", F.lit(False).alias("imputed"))
     )
-    monthly = monthly_lines_feed(t.monthly_lines, reg.filter(F.col("layout") == LAYOUT_MONTHLY_RAW)).withColumn(
+    monthly = monthly_lines_feed(
+        t.monthly_lines, reg.filter(F.col("layout") == LAYOUT_MONTHLY_RAW), check_key=False
+    ).withColumn(
         "imputed", F.lit(False)
     )
     cols = ["station_id", "year", "month", "monthly_value", "imputed"]
@@ -148,20 +152,24 @@ def apply_listed_patches(rows: DataFrame, registry: DataFrame, gaps: DataFrame)
 def build_silver(t: LandedTables) -> DataFrame:
     """The monthly table in long form: station_id, year, month, monthly_value, imputed.
 
-    Raises when a gauge-month is written twice (a listed append that was also
+    The feeds are read, parsed and averaged once; their monthly rows (one per
+    gauge and month, small next to the readings) are checkpointed, and the key
+    check, the patches and the row checks run on that copy. One key check on
+    the union catches both listed appends of observed months and repeated
+    monthly-file lines. Raises when a gauge-month is written twice (a listed append that was also
     observed, two monthly-file lines in one month) or a row breaks the
     NOT NULL / month-range checks.
     """
-    rows = feed_rows(t)
+    rows = cut_lineage(feed_rows(t))
     check_primary_key(rows, KEY, "monthly table")
-    silver = apply_listed_patches(rows, t.gauge_stations, t.gap_periods)
+    silver = cut_lineage(apply_listed_patches(rows, t.gauge_stations, t.gap_periods))
     require_empty(row_violations(silver, not_null=KEY), "monthly table row checks")
     return silver
 
 
 def store_silver(t: LandedTables, warehouse: Warehouse) -> DataFrame:
     silver = build_silver(t)
-    return warehouse.write(silver, SILVER, SILVER_TABLE, staged=True)
+    return warehouse.write(silver, SILVER, SILVER_TABLE)
 
 
 def silver_monthly_build(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
