@@ -190,18 +190,21 @@ FROM feed f JOIN st USING (station_id, month)"""
 
 def raw_daily_filled(t: LandedTables) -> DataFrame:
     """Raw daily monthly means of every code, with all-blank months of
-    blank-months gauges filled from their climatology."""
+    blank-months gauges filled from their climatology.
+
+    The daily lines are parsed and averaged once; the registry flag is joined
+    to the monthly rows (one per code and month), not to the readings.
+    """
     monthly = raw_daily_monthly(t.daily_lines, keep_blank_months=True).select(
         "station_code", "year", "month", "monthly_value"
     )
-    fillers = t.gauge_stations.filter(F.col("fill_rule") == FILL_BLANK_MONTHS).select("station_code")
-    filled = fill_blank_months(monthly.join(fillers, "station_code", "left_semi"), CODE)
-    others = (
-        monthly.join(fillers, "station_code", "left_anti")
-        .filter(F.col("monthly_value").isNotNull())
-        .withColumn("imputed", F.lit(False))
+    fillers = (
+        t.gauge_stations.filter(F.col("fill_rule") == FILL_BLANK_MONTHS)
+        .select("station_code", F.lit(True).alias("_fills"))
+        .distinct()
     )
-    return filled.unionByName(others)
+    flagged = monthly.join(fillers, "station_code", "left")
+    return fill_blank_months(flagged, CODE, applies=F.col("_fills"))
 
 
 def raw_daily_gold_anomalies(spark: SparkSession, folder: str) -> DataFrame:

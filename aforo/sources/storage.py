@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,9 +46,16 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably (``checkpoint``), so a lost executor does not
-    force recomputation from the raw inputs and plans stay short in loops."""
+    force recomputation from the raw inputs and plans stay short in loops.
+
+    The plan is persisted while the checkpoint is written, because writing a
+    reliable checkpoint of an unpersisted plan computes it twice.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = held.checkpoint(eager=True)
+    held.unpersist()
+    return out
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
