@@ -465,3 +465,45 @@ SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
        {S.rounded("avg(v) FILTER (WHERE g = 'g3')")} AS g3
 FROM g WHERE v IS NOT NULL GROUP BY 1, 2"""
 )
+
+
+# ---------------------------------------------------------------- flow-duration curve
+
+# Exceedance probabilities of the flow-duration curve, in percent.
+FDC_EXCEEDANCE = (1, 5, 10, 20, 30, 40, 50, 60, 70, 80, 90, 95, 99)
+
+
+def flow_duration_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Flow-duration curve of clean export readings per gauge: the flow exceeded
+    p% of the time for the standard exceedance steps, one row per gauge and step.
+
+    Uses the same exact, distributed quantiles as :func:`flow_percentiles`
+    (the flow exceeded p% of the time is the (1 - p/100)-quantile).
+    """
+    t = LandedTables(spark, folder)
+    clean = clean_export_readings(t.hydro_export, t.gauge_stations).select("station_id", "value")
+    probs = {f"e{p}": 1.0 - p / 100.0 for p in FDC_EXCEEDANCE}
+    wide = exact_quantiles(clean, ["station_id"], "value", probs)
+    steps = F.array(*[F.struct(F.lit(p).alias("exceedance_pct"), F.col(f"e{p}").alias("flow")) for p in FDC_EXCEEDANCE])
+    return rounded(wide.select("station_id", "n", F.explode(steps).alias("_s")).select(
+        "station_id", "n", F.col("_s.exceedance_pct").cast("int").alias("exceedance_pct"), F.col("_s.flow").alias("flow")
+    ))
+
+
+FLOW_DURATION_CURVE_SQL = (
+    "WITH"
+    + S.EXPORT_CANDIDATES_CTE
+    + """,
+q AS (
+  SELECT station_id, count(*) AS n,
+         quantile_cont(value, [0.99, 0.95, 0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1, 0.05, 0.01]) AS qs
+  FROM export_clean GROUP BY 1
+),
+u AS (
+  SELECT station_id, n, unnest([1, 5, 10, 20, 30, 40, 50, 60, 70, 80, 90, 95, 99]) AS exceedance_pct, unnest(qs) AS flow
+  FROM q
+)
+SELECT station_id, n, CAST(exceedance_pct AS INTEGER) AS exceedance_pct, """
+    + S.rounded("flow")
+    + " AS flow FROM u"
+)

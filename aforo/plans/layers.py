@@ -79,6 +79,30 @@ def land_bronze(t: LandedTables, warehouse: Warehouse) -> DataFrame:
     return landing_rows(warehouse.read(BRONZE, "daily_lines"), warehouse.read(BRONZE, "monthly_lines"))
 
 
+def land_files(spark: SparkSession, feeds: list[tuple[str, str, str, list[str] | None]], warehouse: Warehouse) -> list[str]:
+    """Land raw feed files into bronze tables, in the order given.
+
+    ``feeds`` holds (table, path, kind, columns): kind ``lines`` lands every
+    line of every file under ``path`` (source_file, line_no, raw_line); kind
+    ``delimited`` lands a ';'-separated Latin-1 file as the named text columns.
+    Each table is replaced in full. A feed that fails to read stops the load,
+    and the feeds after it are left untouched. Returns the tables landed.
+    """
+    from aforo.sources.landing import read_delimited, read_raw_lines
+
+    landed = []
+    for table, path, kind, columns in feeds:
+        if kind == "lines":
+            df = read_raw_lines(spark, path)
+        elif kind == "delimited":
+            df = read_delimited(spark, path, columns or [])
+        else:
+            raise ValueError(f"unknown feed kind {kind!r} for {table}")
+        warehouse.write(df, BRONZE, table)
+        landed.append(table)
+    return landed
+
+
 def bronze_landing_load(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Land the raw daily and monthly line files unchanged, replacing earlier loads."""
     return land_bronze(LandedTables(spark, folder), _warehouse(spark, warehouse))
