@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions import text as T
+from aforo.operators.joins import lookup_join
 from aforo.sources.tables import LAYOUT_EXPORT
 
 
@@ -110,10 +111,9 @@ def export_candidates(export: DataFrame, registry: DataFrame) -> DataFrame:
 
     Adds station_id, reading_date, value and one boolean column per rule
     (``name_ok``, ``series_ok``, ``before_cutoff``, ``numeric``, ``within_limit``).
-    The join on the gauge code is an ordinary equi-join: adaptive execution
-    broadcasts the registry when its measured size allows and otherwise splits
-    the partitions of a hot gauge (skew join), so one busy gauge does not end
-    up in a single task.
+    The registry is attached with a salted lookup join, so the readings of one
+    busy gauge are spread over several tasks even when the registry is too
+    large to broadcast; adaptive execution still broadcasts it when it is small.
     """
     gauges = export_gauges(registry)
     rows = export.select(
@@ -124,7 +124,7 @@ def export_candidates(export: DataFrame, registry: DataFrame) -> DataFrame:
         "fecha",
         "valor",
     )
-    j = rows.join(gauges, rows.codigo_estacion == gauges.station_code, "inner")
+    j = lookup_join(rows, gauges, "codigo_estacion", "station_code")
     reading_date = T.leading_iso_date_or_null("fecha")
     value = T.plain_decimal_or_null("valor")
     return j.select(

@@ -187,3 +187,18 @@ def test_catalog_helpers(spark, tmp_path):
     t = catalog.create_table(spark, "scratch_periods", schema, str(tmp_path / "t"))
     assert t.count() == 0 and t.columns == ["year", "month"]
     assert catalog.inline_periods(spark, [(2003, 11), (2004, 1)]).count() == 2
+
+
+def test_salted_lookup_join_equals_plain_join(spark):
+    from aforo.operators.joins import lookup_join
+
+    # Made-up facts with one hot key, a NULL key and an unknown key.
+    facts = spark.createDataFrame(
+        [("a", i) for i in range(200)] + [("b", 1), (None, 2), ("zz", 3)], "code string, v long"
+    )
+    dim = spark.createDataFrame([("a", 10), ("b", 20), ("c", 30)], "key string, sid long")
+    plain = sorted(map(tuple, facts.join(dim, facts.code == dim.key, "left").select("code", "v", "sid").collect()), key=str)
+    salted = sorted(map(tuple, lookup_join(facts, dim, "code", "key", how="left", salts=7).select("code", "v", "sid").collect()), key=str)
+    assert plain == salted
+    inner = lookup_join(facts, dim, "code", "key", salts=7)
+    assert inner.count() == 201
