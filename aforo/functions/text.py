@@ -84,31 +84,30 @@ def comma_decimal_or_null(text: str | Column) -> Column:
 def day_first_timestamp_or_null(text: str | Column) -> Column:
     """``d/M/yyyy H:mm[:ss]`` as a wall-clock TIMESTAMP_NTZ; NULL if malformed or not a real instant.
 
-    One pattern test validates the shape; the parts then come from a single
-    split, and ``try_make_timestamp_ntz`` rejects impossible dates and times.
+    The pattern validates the shape and its groups give the parts;
+    ``try_make_timestamp_ntz`` rejects impossible dates and times. (Measured
+    faster than splitting the text into an array and indexing it.)
     """
     t = col_(text)
-    parts = F.split(t, "[/ :]")
 
     def part(i: int) -> Column:
-        return F.get(parts, i).cast("int")
+        return F.regexp_extract(t, DAY_FIRST_TIMESTAMP, i).cast("int")
 
-    seconds = F.coalesce(part(5), F.lit(0))
+    seconds = F.coalesce(F.nullif(F.regexp_extract(t, DAY_FIRST_TIMESTAMP, 7), F.lit("")).cast("int"), F.lit(0))
     return F.when(
         t.rlike(DAY_FIRST_TIMESTAMP) & (seconds < 60),
-        F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), seconds.cast("decimal(8,6)")),
+        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), seconds.cast("decimal(8,6)")),
     )
 
 
 def day_first_date_or_null(text: str | Column) -> Column:
     """``d/M/yyyy`` as a DATE; NULL if malformed or not a real date."""
     t = col_(text)
-    parts = F.split(t, "/")
 
     def part(i: int) -> Column:
-        return F.get(parts, i).cast("int")
+        return F.regexp_extract(t, DAY_FIRST_DATE, i).cast("int")
 
-    ts = F.try_make_timestamp_ntz(part(2), part(1), part(0), F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"))
+    ts = F.try_make_timestamp_ntz(part(3), part(2), part(1), F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"))
     return F.when(t.rlike(DAY_FIRST_DATE), ts.cast("date"))
 
 
