@@ -42,6 +42,32 @@ def lookup_join(
     return salted_facts.join(salted_dim, cond, how).drop("_fsalt", "_salt")
 
 
+def lookup_join_on(
+    facts: DataFrame,
+    dim: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salts: int = DEFAULT_SALTS,
+) -> DataFrame:
+    """:func:`lookup_join` on key columns named alike on both sides; the keys
+    appear once in the output, as in ``facts.join(dim, keys)``."""
+    renamed = dim.select(*[F.col(k).alias(f"_dk_{i}") for i, k in enumerate(keys)], *[c for c in dim.columns if c not in keys])
+    if salts <= 1:
+        cond = None
+        for i, k in enumerate(keys):
+            c = facts[k] == renamed[f"_dk_{i}"]
+            cond = c if cond is None else cond & c
+        out = facts.join(renamed, cond, how)
+    else:
+        salted_dim = renamed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        salted = facts.withColumn("_fsalt", F.pmod(F.xxhash64(*facts.columns), F.lit(salts)).cast("int"))
+        cond = salted["_fsalt"] == salted_dim["_salt"]
+        for i, k in enumerate(keys):
+            cond = cond & (salted[k] == salted_dim[f"_dk_{i}"])
+        out = salted.join(salted_dim, cond, how).drop("_fsalt", "_salt")
+    return out.drop(*[f"_dk_{i}" for i in range(len(keys))])
+
+
 def lookup_climatology(periods: DataFrame, clim: DataFrame, by: Sequence[str]) -> DataFrame:
     """Periods with their calendar month's climatology; periods without one disappear."""
     return periods.join(clim, [*by, "month"], "inner")

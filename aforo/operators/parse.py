@@ -145,7 +145,7 @@ def export_candidates(export: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def export_keeps(c: DataFrame | None = None) -> Column:
+def export_keeps() -> Column:
     """The conjunction of the export quality rules, NULL-safe (NULL counts as failed)."""
     rules = ["name_ok", "series_ok", "before_cutoff", "numeric", "within_limit"]
     cond = F.lit(True)

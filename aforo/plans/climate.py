@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.functions.present import rounded
-from aforo.operators.aggregate import climatology, seasonal_stats
+from aforo.operators.aggregate import climatology, monthly_mean, seasonal_stats
 from aforo.operators.anomaly import seasonal_zscore
+from aforo.operators.gapfill import fill_blank_months
+from aforo.operators.parse import parse_daily_lines
 from aforo.operators.series import extremes, period_code, period_index, runs_where
 from aforo.plans import sql_common as S
 from aforo.plans.feeds import (
@@ -17,7 +19,6 @@ from aforo.plans.feeds import (
     monthly_lines_feed,
     raw_daily_monthly,
 )
-from aforo.operators.gapfill import fill_blank_months
 from aforo.sources.tables import FILL_BLANK_MONTHS, LandedTables
 
 CODE = ["station_code"]
@@ -35,9 +36,6 @@ def raw_daily_zscores(t: LandedTables) -> DataFrame:
 
 def daily_lines_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Gauge-months present in the raw daily lines, with valued and blank line counts."""
-    from aforo.operators.aggregate import monthly_mean
-    from aforo.operators.parse import parse_daily_lines
-
     t = LandedTables(spark, folder)
     m = monthly_mean(parse_daily_lines(t.daily_lines), CODE, keep_blank_months=True)
     return m.select("station_code", "year", "month", F.col("n_rows").alias("n_lines"), F.col("n_values").alias("n_valued"))

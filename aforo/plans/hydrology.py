@@ -13,7 +13,7 @@ from aforo.operators.quantiles import exact_quantiles
 from aforo.operators.screening import screen_outliers
 from aforo.operators.series import lag_by_months, running_records, trailing_mean
 from aforo.plans import sql_common as S
-from aforo.plans.feeds import fielded_daily_monthly, monthly_lines_feed, raw_daily_monthly
+from aforo.plans.feeds import fielded_daily_monthly, monthly_lines_feed
 from aforo.sources.tables import LandedTables
 
 # Flag value that marks a missing reading in the day-first feeds.
