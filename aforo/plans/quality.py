@@ -318,10 +318,21 @@ FROM r WHERE ts IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2"""
 # ---------------------------------------------------------------- gap lists and registry
 
 
-def feed_month_counts(t: LandedTables) -> DataFrame:
+def feed_month_counts(t: LandedTables, codes: DataFrame | None = None) -> DataFrame:
     """Rows and valued rows per layout, gauge code, year and month of the three
-    code-carrying feeds: layout, code, year, month, n_rows, n_valued."""
-    e = t.hydro_export
+    code-carrying feeds: layout, code, year, month, n_rows, n_valued.
+
+    With ``codes`` (layout, code) only those gauges' rows are parsed: each feed
+    is semi-joined to its layout's codes before any date is read.
+    """
+
+    def only(df: DataFrame, layout: str, col: str | Column) -> DataFrame:
+        if codes is None:
+            return df
+        wanted = codes.filter(F.col("layout") == layout).select(F.col("code").alias("_code")).distinct()
+        return df.join(wanted, (F.col(col) if isinstance(col, str) else col) == F.col("_code"), "left_semi")
+
+    e = only(t.hydro_export.select("codigo_estacion", "fecha", "valor"), LAYOUT_EXPORT, "codigo_estacion")
     ed = T.leading_iso_date_or_null("fecha")
     export = e.select(
         F.lit(LAYOUT_EXPORT).alias("layout"),
@@ -330,7 +341,7 @@ def feed_month_counts(t: LandedTables) -> DataFrame:
         F.month(ed).alias("month"),
         (F.col("valor").isNotNull() & (F.col("valor") != "")).alias("valued"),
     )
-    r = t.daily_readings
+    r = only(t.daily_readings.select("id_estacion", "fecha", "valor"), LAYOUT_DAILY_FIELDED, "id_estacion")
     rts = T.day_first_timestamp_or_null("fecha")
     fielded = r.select(
         F.lit(LAYOUT_DAILY_FIELDED).alias("layout"),
@@ -339,7 +350,7 @@ def feed_month_counts(t: LandedTables) -> DataFrame:
         F.month(rts).alias("month"),
         (F.col("valor").isNotNull() & (F.col("valor") != "")).alias("valued"),
     )
-    d = daily_line_fields(t.daily_lines)
+    d = only(daily_line_fields(t.daily_lines), LAYOUT_DAILY_RAW, "station_code")
     dts = T.day_first_timestamp_or_null("ts_text")
     raw = d.select(
         F.lit(LAYOUT_DAILY_RAW).alias("layout"),
@@ -361,7 +372,8 @@ def listed_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
     """For each listed gap month, rows and valued rows the gauge's own feed has in it."""
     t = LandedTables(spark, folder)
     gaps = t.gap_periods.join(t.gauge_stations.select("station_id", "station_code", "layout"), "station_id", "left")
-    counts = feed_month_counts(t)
+    listed_codes = gaps.select("layout", F.col("station_code").alias("code")).filter(F.col("code").isNotNull())
+    counts = feed_month_counts(t, listed_codes)
     j = gaps.join(
         counts,
         (gaps.layout == counts.layout)
