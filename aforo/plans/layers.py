@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from aforo.operators.anomaly import seasonal_zscore
 from aforo.operators.constraints import check_primary_key, require_empty, row_violations
 from aforo.operators.gapfill import patch_listed_gaps
+from aforo.operators.reshape import pivot_series
 from aforo.plans.climate import raw_daily_filled
 from aforo.plans.feeds import export_feed, fielded_daily_monthly, monthly_lines_feed
-from aforo.sources.landing import landing_rows
+from aforo.sources.landing import landing_rows, read_delimited, read_raw_lines
 from aforo.sources.storage import Warehouse, cut_lineage, new_work_dir
 from aforo.sources.tables import (
     FILL_BLANK_MONTHS,
@@ -88,8 +89,6 @@ def land_files(spark: SparkSession, feeds: list[tuple[str, str, str, list[str] |
     Each table is replaced in full. A feed that fails to read stops the load,
     and the feeds after it are left untouched. Returns the tables landed.
     """
-    from aforo.sources.landing import read_delimited, read_raw_lines
-
     landed = []
     for table, path, kind, columns in feeds:
         if kind == "lines":
@@ -260,3 +259,36 @@ def run_all_layers(spark: SparkSession, folder: str, warehouse: str | None = Non
     for layer, table in ((BRONZE, "daily_lines"), (BRONZE, "monthly_lines"), (SILVER, SILVER_TABLE), (GOLD, GOLD_TABLE)):
         register_table(spark, wh, layer, table)
     return gold
+
+
+# ---------------------------------------------------------------- wide publication
+
+# The long-running reference gauges, published side by side by default.
+REFERENCE_GAUGES = (1, 2, 3)
+
+
+def publish_wide(gold: DataFrame, silver: DataFrame, stations) -> DataFrame:
+    """Wide monthly table for a named list of gauges: year, month and, per gauge,
+    ``monthly_<id>`` (silver value) and ``anomaly_<id>`` (gold score).
+
+    One row per month in which any listed gauge has a silver row; a month with
+    only empty cells stays, with NULL scores. The pivots are given the gauge
+    list, so no job runs to discover it.
+    """
+    ids = [int(s) for s in stations]
+    values = pivot_series(silver.filter(F.col("station_id").isin(ids)), "station_id", ids, "monthly_value")
+    scores = pivot_series(gold.filter(F.col("station_id").isin(ids)), "station_id", ids, "anomaly")
+    values = values.select("year", "month", *[F.col(f"`{i}`").alias(f"monthly_{i}") for i in ids])
+    scores = scores.select("year", "month", *[F.col(f"`{i}`").alias(f"anomaly_{i}") for i in ids])
+    return values.join(scores, ["year", "month"], "left").select(
+        "year", "month", *[c for i in ids for c in (f"monthly_{i}", f"anomaly_{i}")]
+    )
+
+
+def gold_wide_publication(spark: SparkSession, folder: str, warehouse: str | None = None, stations=REFERENCE_GAUGES) -> DataFrame:
+    """Build the layers and publish monthly values and anomalies of the listed
+    gauges (by default the reference gauges) side by side, one row per month."""
+    wh = _warehouse(spark, warehouse)
+    store_silver(LandedTables(spark, folder), wh)
+    gold = store_gold(wh)
+    return publish_wide(gold, wh.read(SILVER, SILVER_TABLE), stations)

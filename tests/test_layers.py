@@ -82,3 +82,13 @@ def test_full_build_runs_on_landed_tables(spark, sf_mid, scratch_dir):
     silver = spark.read.parquet(f"{scratch_dir}/silver/flow_monthly")
     assert silver.groupBy("station_id", "year", "month").count().filter("count > 1").count() == 0
     assert gold.count() == silver.filter("monthly_value IS NOT NULL").count()
+
+
+def test_wide_publication_matches_long_tables(spark, example, scratch_dir):
+    wide = layers.gold_wide_publication(spark, example, warehouse=scratch_dir, stations=[1, 3, 6]).collect()
+    by_year = {r.year: r for r in wide}
+    assert set(by_year) == {2000, 2001, 2002, 2003, 2005}
+    assert by_year[2002].monthly_3 == pytest.approx(200.0)
+    assert by_year[2002].anomaly_1 == pytest.approx(0.0, abs=1e-9)
+    assert by_year[2005].monthly_6 is None and by_year[2005].anomaly_6 is None
+    assert by_year[2003].monthly_1 is None
