@@ -16,15 +16,20 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Folder chosen for a local-mode application that names no checkpoint folder.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job state, from ``spark.checkpoint.dir``."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        fresh = tempfile.mkdtemp(prefix="aforo-")
-        spark.conf.set("spark.checkpoint.dir", fresh)
-        return fresh
+    if sc.master.startswith("local"):
+        if sc.applicationId not in _LOCAL_FOLDERS:
+            _LOCAL_FOLDERS[sc.applicationId] = tempfile.mkdtemp(prefix="aforo-")
+        return _LOCAL_FOLDERS[sc.applicationId]
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
 
 
