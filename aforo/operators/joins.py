@@ -28,16 +28,20 @@ def lookup_join(
     dim_key: str,
     how: str = "inner",
     salts: int = DEFAULT_SALTS,
+    salt_cols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Equi-join ``facts.fact_key = dim.dim_key`` with a salted key.
 
     ``dim`` must hold at most one row per key. ``how`` is 'inner' or 'left'.
-    The dimension key column is kept; the salt columns are dropped.
+    The salt hashes ``salt_cols`` (all fact columns by default); columns that
+    vary between the rows of one key spread it best. The dimension key column
+    is kept; the salt columns are dropped.
     """
     if salts <= 1:
         return facts.join(dim, facts[fact_key] == dim[dim_key], how)
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted_facts = facts.withColumn("_fsalt", F.pmod(F.xxhash64(*facts.columns), F.lit(salts)).cast("int"))
+    hashed = list(salt_cols) if salt_cols else facts.columns
+    salted_facts = facts.withColumn("_fsalt", F.pmod(F.xxhash64(*hashed), F.lit(salts)).cast("int"))
     cond = (salted_facts[fact_key] == salted_dim[dim_key]) & (salted_facts["_fsalt"] == salted_dim["_salt"])
     return salted_facts.join(salted_dim, cond, how).drop("_fsalt", "_salt")
 

@@ -120,11 +120,10 @@ def export_candidates(export: DataFrame, registry: DataFrame) -> DataFrame:
         "codigo_estacion",
         "nombre_estacion",
         "descripcion_serie",
-        "frecuencia",
         "fecha",
         "valor",
     )
-    j = lookup_join(rows, gauges, "codigo_estacion", "station_code")
+    j = lookup_join(rows, gauges, "codigo_estacion", "station_code", salt_cols=["fecha", "valor"])
     reading_date = T.leading_iso_date_or_null("fecha")
     value = T.plain_decimal_or_null("valor")
     return j.select(
@@ -134,7 +133,6 @@ def export_candidates(export: DataFrame, registry: DataFrame) -> DataFrame:
         "load_order",
         "fecha",
         "valor",
-        "frecuencia",
         reading_date.alias("reading_date"),
         value.alias("value"),
         (T.strip_bracket_tag("nombre_estacion") == F.col("station_name")).alias("name_ok"),
@@ -157,9 +155,9 @@ def export_keeps() -> Column:
 def clean_export_readings(export: DataFrame, registry: DataFrame) -> DataFrame:
     """Export flow readings of registered export gauges that pass every quality rule.
 
-    Columns: station_id, station_code, fill_rule, load_order, fecha, frecuencia,
+    Columns: station_id, station_code, fill_rule, load_order, fecha,
     reading_date, value. Repeated rows stay repeated.
     """
     return export_candidates(export, registry).filter(export_keeps()).select(
-        "station_id", "station_code", "fill_rule", "load_order", "fecha", "frecuencia", "reading_date", "value"
+        "station_id", "station_code", "fill_rule", "load_order", "fecha", "reading_date", "value"
     )
