@@ -404,3 +404,46 @@ SELECT station_code,
        {S.rounded('count(*) / (max(idx) - min(idx) + 1)')} AS completeness
 FROM p GROUP BY 1"""
 )
+
+
+# ---------------------------------------------------------------- record gaps
+
+
+def missing_month_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive months without a monthly mean inside each raw daily
+    gauge's record (between its first and last valued month): station_code,
+    start_period, end_period (year*100+month), n_months.
+
+    The calendar of each gauge is generated from its own record span (bounded by
+    the record's length), the valued months are removed with an anti join, and
+    the remaining months are grouped into runs.
+    """
+    t = LandedTables(spark, folder)
+    valued = raw_daily_monthly(t.daily_lines).select("station_code", period_index().alias("_idx"))
+    spans = valued.groupBy("station_code").agg(F.min("_idx").alias("_first"), F.max("_idx").alias("_last"))
+    calendar = spans.select("station_code", F.explode(F.sequence("_first", "_last")).alias("_idx"))
+    missing = calendar.join(valued, ["station_code", "_idx"], "left_anti").select(
+        "station_code",
+        F.floor(F.col("_idx") / 12).cast("int").alias("year"),
+        (F.col("_idx") % 12 + 1).cast("int").alias("month"),
+        F.lit(1.0).alias("_one"),
+    )
+    runs = runs_where(missing, CODE, F.lit(True), "_one")
+    return runs.select("station_code", "start_period", "end_period", "n_months")
+
+
+MISSING_MONTH_RUNS_SQL = (
+    "WITH"
+    + S.RAW_DAILY_MONTHLY_CTE
+    + """,
+v AS (SELECT station_code, year * 12 + month - 1 AS idx FROM raw_monthly),
+spans AS (SELECT station_code, min(idx) AS f, max(idx) AS l FROM v GROUP BY 1),
+cal AS (SELECT station_code, unnest(generate_series(f, l)) AS idx FROM spans),
+miss AS (SELECT c.station_code, c.idx FROM cal c ANTI JOIN v ON v.station_code = c.station_code AND v.idx = c.idx),
+g AS (SELECT station_code, idx, idx - row_number() OVER (PARTITION BY station_code ORDER BY idx) AS grp FROM miss)
+SELECT station_code,
+       CAST((min(idx) // 12) * 100 + min(idx) % 12 + 1 AS INTEGER) AS start_period,
+       CAST((max(idx) // 12) * 100 + max(idx) % 12 + 1 AS INTEGER) AS end_period,
+       CAST(count(*) AS INTEGER) AS n_months
+FROM g GROUP BY station_code, grp"""
+)

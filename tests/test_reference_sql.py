@@ -26,6 +26,7 @@ CASES = [
     (climate.drought_extent, climate.DROUGHT_EXTENT_SQL),
     (climate.seasonal_amplitude, climate.SEASONAL_AMPLITUDE_SQL),
     (climate.data_completeness, climate.DATA_COMPLETENESS_SQL),
+    (climate.missing_month_runs, climate.MISSING_MONTH_RUNS_SQL),
 ]
 
 
