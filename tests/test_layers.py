@@ -92,3 +92,36 @@ def test_wide_publication_matches_long_tables(spark, example, scratch_dir):
     assert by_year[2002].anomaly_1 == pytest.approx(0.0, abs=1e-9)
     assert by_year[2005].monthly_6 is None and by_year[2005].anomaly_6 is None
     assert by_year[2003].monthly_1 is None
+
+
+@pytest.mark.parametrize("job, rule", [(layers.single_gap_patch, "patch_listed"), (layers.listed_gap_patch, "blank_months")])
+def test_patches_touch_only_listed_empty_months(spark, sf_mid, job, rule):
+    from pyspark.sql import functions as F
+
+    from aforo.sources.tables import LandedTables
+
+    t = LandedTables(spark, sf_mid)
+    out = job(spark, sf_mid)
+    before = layers.feed_rows(t).join(t.gauge_stations.filter(F.col("fill_rule") == rule).select("station_id"), "station_id", "left_semi")
+    before_vals = {(r.station_id, r.year, r.month): r.monthly_value for r in before.collect()}
+    listed = {
+        (r.station_id, r.year, r.month)
+        for r in t.gap_periods.filter("action = 'patch'").collect()
+    }
+    clim = {}
+    for (sid, _y, m), v in before_vals.items():
+        if v is not None:
+            clim.setdefault((sid, m), []).append(v)
+    rows = out.collect()
+    patched = [r for r in rows if (r.station_id, r.year, r.month) not in before_vals or (
+        before_vals[(r.station_id, r.year, r.month)] is None and r.monthly_value is not None)]
+    for r in patched:
+        key = (r.station_id, r.year, r.month)
+        assert key in listed
+        vals = clim[(r.station_id, r.month)]
+        assert r.monthly_value == pytest.approx(sum(vals) / len(vals))
+    for r in rows:
+        key = (r.station_id, r.year, r.month)
+        if key in before_vals and before_vals[key] is not None:
+            assert r.monthly_value == pytest.approx(before_vals[key])
+    assert len(rows) >= len(before_vals)
