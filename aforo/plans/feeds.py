@@ -21,6 +21,7 @@ from aforo.operators.parse import (
     parse_daily_readings,
 )
 from aforo.plans import sql_common as S
+from aforo.sources.storage import cut_lineage
 from aforo.sources.tables import FILL_APPEND_LISTED, FILL_BLANK_MONTHS, LandedTables
 
 # --------------------------------------------------------------------------
@@ -53,6 +54,10 @@ def export_feed(export: DataFrame, registry: DataFrame, gaps: DataFrame, check_c
     ``append`` rows. Raises when a listed month was also observed.
     """
     monthly = export_monthly(export, registry).select("station_id", "year", "month", "monthly_value")
+    if check_collisions:
+        # The collision check and the output both read the monthly means; keep
+        # one copy (one row per gauge and month) instead of parsing twice.
+        monthly = cut_lineage(monthly)
     appenders = registry.filter(F.col("fill_rule") == FILL_APPEND_LISTED).select("station_id")
     listed = gaps.filter(F.col("action") == "append").join(appenders, "station_id", "left_semi")
     return append_listed_gaps(monthly, listed, ["station_id"], check_collisions=check_collisions)
