@@ -16,17 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.llm.bytetext import utf8_values
+from aforo.llm.bytetext import utf8_values, words
 from aforo.sources.storage import cut_lineage
 from aforo.sources.tables import read_table
 
 WINDOW = 13
 # Texts of a block of items that is sent to every task, in bytes.
 BLOCK_BYTES = 64_000_000
-# Word bytes are 0-9, a-z (A-Z in lower case) and all of other scripts; the rest separates words.
-WORD_BYTES = bytes(
-    b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in (ord(chr(b).lower()) if b < 0x80 else b for b in range(256))
-)
 MATCH_SCHEMA = "doc_id long, n_words long, spans array<struct<start:long,end:long>>, item_ids array<long>"
 MATCH_TYPES = pa.schema(
     [
@@ -38,10 +34,6 @@ MATCH_TYPES = pa.schema(
 )
 
 
-def words(text: bytes) -> list[bytes]:
-    return text.translate(WORD_BYTES).split()
-
-
 class TestSuffixes:
     """The windows of a block of test items, as byte keys that sort like word numbers."""
 

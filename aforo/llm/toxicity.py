@@ -102,7 +102,9 @@ class TokenEvidence(dict):
         found = [self.of_word(word) for word in WORD.findall(token)]
         core = re.sub(r"[\W_]+$", "", token)
         if len(core) <= LONGEST_DISGUISE and DISGUISED.search(core):
-            found.append(self.of_word(self.restorer.restore(core)))
+            # Mail addresses and keys restore to some letters too, so a disguise must hide a whole known word.
+            hidden = self.restorer.restore(core)
+            found.append((self.weights.get(f"^{hidden}$", 0.0), hidden))
         if len(self) > HELD_TOKENS:
             self.clear()
         self[token] = strongest = max(found, default=(0.0, ""))
