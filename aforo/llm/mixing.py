@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aforo.sources.storage import cut_lineage
@@ -22,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Bits of the hash that each histogram resolves; 2^10 buckets a source and level.
 LEVEL_BITS = 10
 LEVELS = 4
+# One row for each of so many sources takes about a megabyte.
+BROADCAST_SOURCES = 10_000
 
 
 def source_targets(totals: DataFrame, weights: Sequence[int], share: float, most: float) -> DataFrame:
@@ -85,6 +87,53 @@ def hash_thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     )
 
 
+def _source_key(source: Column) -> Column:
+    """The source as a join key; a null source has one too."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+
+
+def _place(doc_id: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(doc_id), 64 - LEVELS * LEVEL_BITS)
+
+
+def _size(text: Column) -> Column:
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
+
+
+def source_shares(sized: DataFrame, weights: Sequence[int], share: float, most: int) -> DataFrame:
+    """What the mix takes of each source of ``sized`` (source, source_key, place, size).
+
+    Returns source_key, source_size, target, repeats (how often all documents are
+    taken) and threshold (the hash below which they are taken once more; may be null).
+    """
+    totals = sized.groupBy("source_key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
+    repeats = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
+    targets = cut_lineage(
+        source_targets(totals, weights, share, most)
+        .withColumn("source_key", _source_key(F.col("source")))
+        .withColumn("repeats", repeats)
+        .withColumn("need", F.col("target") - F.col("repeats") * F.col("source_size"))
+        .drop("source")
+    )
+    thresholds = hash_thresholds(sized, targets.where("need > 0").select("source_key", "need"))
+    shares = cut_lineage(targets.join(thresholds, "source_key", "left").drop("need"))
+    return F.broadcast(shares) if shares.count() <= BROADCAST_SOURCES else shares
+
+
+def _copies(place: Column) -> Column:
+    return F.col("repeats") + F.coalesce((place < F.col("threshold")).cast("long"), F.lit(0))
+
+
+def _sized(docs: DataFrame) -> DataFrame:
+    source = F.col("source")
+    return cut_lineage(
+        docs.select(
+            "doc_id", source, _source_key(source).alias("source_key"), _size(F.col("text")).alias("size"),
+            _place(F.col("doc_id")).alias("place"),
+        )
+    )
+
+
 def mix_sources(
     docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: float = 1.5, most: int = 2
 ) -> DataFrame:
@@ -98,34 +147,20 @@ def mix_sources(
     Rows with equal doc_id are taken alike. Null sources count as one source.
     Without rows the result is empty.
     """
-    bits = LEVELS * LEVEL_BITS
-    sized = cut_lineage(
-        docs.select(
-            "doc_id",
-            "source",
-            F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
-            F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"),
-            F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - bits).alias("place"),
-        )
-    )
-    totals = sized.groupBy("source_key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
-    targets = source_targets(totals, weights, share, most).withColumn(
-        "source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    )
-    repeats = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
-    targets = cut_lineage(
-        targets.withColumn("repeats", repeats)
-        .withColumn("need", F.col("target") - F.col("repeats") * F.col("source_size"))
-        .drop("source")
-    )
-    thresholds = hash_thresholds(sized, targets.where("need > 0").select("source_key", "need"))
-    decided = targets.join(thresholds, "source_key", "left")
-    extra = F.coalesce((F.col("place") < F.col("threshold")).cast("long"), F.lit(0))
-    return sized.join(decided, "source_key").select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * (F.col("repeats") + extra)).alias("taken")
+    sized = _sized(docs)
+    return sized.join(source_shares(sized, weights, share, most), "source_key").select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * _copies(F.col("place"))).alias("taken")
     )
 
 
+def take_mix(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: float = 1.5, most: int = 2) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, all columns, with copies: how often each is to be read."""
+    shares = source_shares(_sized(docs), weights, share, most)
+    held = docs.select(F.struct("*").alias("doc"), _source_key(F.col("source")).alias("source_key"))
+    taken = held.join(shares, "source_key").withColumn("copies", _copies(_place(F.col("doc.doc_id"))))
+    return taken.where("copies > 0").select("doc.*", "copies")
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents of ``folder``: sources weigh 3, 1, 2 in turn and share one and a half times all words."""
     return mix_sources(read_table(spark, folder, "documents"))

@@ -4,7 +4,7 @@ Writers hide words with look-alike signs (``m0r0n``), gaps (``m o r o n``) and
 repeated letters (``mooooron``). A noisy channel turns a disguised token into a
 lattice of the letters it may stand for, and Viterbi decoding picks the path
 that a character language model finds likeliest. Words, plain or restored, are
-then judged by the letter sequences that set toxic documents apart.
+then judged by the word forms that set toxic documents apart.
 """
 
 from __future__ import annotations
@@ -32,22 +32,25 @@ LOOKALIKES = {
 }
 # Log-probabilities of the channel: a sign in place of a letter, and one that only separates letters.
 AS_LETTER, AS_GAP, AS_MARK = -1.0, -7.0, -1.0
-SEQUENCES = range(3, 7)
-# Toxic documents that a letter sequence needs, beyond its share, to count half as much as it could.
+# Letters of a word's beginning that stand for all its endings.
+STEMS = range(5, 10)
+# Toxic documents that a word form needs, beyond its share, to count half as much as it could.
 PRIOR = 2.0
-LEAST_EVIDENCE = 0.4
+LEAST_EVIDENCE = 1.0
+# Standard deviations by which a form's toxic documents must exceed their expected number; there
+# are about a million forms, and chance favours some of them.
+SIGNIFICANT = 5.0
 HELD_TOKENS = 500_000
 LONGEST_DISGUISE = 40
 WORD = re.compile(r"[^\W\d_]+")
 GAPPED = re.compile(r"(?<![^\s])\S(?:[ .*_-]\S){3,}(?![^\s])")
 DISGUISED = re.compile(r"[^\W\d_][\W\d_]+[^\W\d_]|^[\d@$!|+€(£][^\W\d_]|([^\W\d_])\1\1")
-FOUND_SCHEMA = "sequence string, cell int, toxic long, clean long"
+FOUND_SCHEMA = "form string, cell int, toxic long, clean long"
 
 
-def letter_sequences(word: str) -> set[str]:
-    """A word's letter sequences, with its ends marked, and the word itself."""
-    marked = f"^{word}$"
-    return {marked[at : at + n] for n in SEQUENCES for at in range(len(marked) - n + 1)} | {marked[:30]}
+def word_forms(word: str) -> set[str]:
+    """A word as a whole and by its beginnings, which endings leave alone."""
+    return {f"^{word[:30]}$"} | {f"^{word[:n]}" for n in STEMS if n <= len(word)}
 
 
 class Restorer:
@@ -96,7 +99,7 @@ class TokenEvidence(dict):
         self.weights, self.restorer = weights, restorer
 
     def of_word(self, word: str) -> tuple[float, str]:
-        return max((self.weights.get(s, 0.0) for s in letter_sequences(word)), default=0.0), word
+        return max((self.weights.get(s, 0.0) for s in word_forms(word)), default=0.0), word
 
     def __missing__(self, token: str) -> tuple[float, str]:
         found = [self.of_word(word) for word in WORD.findall(token)]
@@ -117,55 +120,53 @@ class TokenEvidence(dict):
 
 
 def _learn(docs: DataFrame, labels: dict[int, int]) -> tuple[dict[str, float], np.ndarray]:
-    """Weights of letter sequences, from labelled documents, and counts of letter triples, from all."""
+    """Weights of word forms, from labelled documents, and counts of letter triples, from all."""
     sent = docs.sparkSession.sparkContext.broadcast(labels)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, triples = sent.value, np.zeros(TRIPLES, dtype=np.int64)
-        words: tuple[Counter, Counter] = Counter(), Counter()
+        forms: tuple[Counter, Counter] = Counter(), Counter()
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 codes = letter_codes(text or "")
                 if len(codes) > 2:
                     triples += np.bincount(letter_triples(codes), minlength=TRIPLES)
                 if doc_id in known:
-                    words[known[doc_id]].update(set(WORD.findall((text or "").lower())))
-        sequences: tuple[Counter, Counter] = Counter(), Counter()
-        for label in (0, 1):
-            for word, n in words[label].items():
-                for sequence in letter_sequences(word):
-                    sequences[label][sequence] += n
-        # Sequences of clean documents alone can't be evidence, but another task may have them in toxic ones.
-        both = list(sequences[1].keys() | sequences[0].keys())
+                    distinct = set(WORD.findall((text or "").lower()))
+                    forms[known[doc_id]].update(set().union(*map(word_forms, distinct)))
+        # Forms of clean documents alone can't be evidence, but another task may have them in toxic ones.
+        both = list(forms[1].keys() | forms[0].keys())
         seen = np.flatnonzero(triples)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(both + [None] * len(seen), pa.string()),
                 pa.array([None] * len(both) + seen.tolist(), pa.int32()),
-                pa.array([sequences[1][s] for s in both] + [0] * len(seen), pa.int64()),
-                pa.array([sequences[0][s] for s in both] + triples[seen].tolist(), pa.int64()),
+                pa.array([forms[1][s] for s in both] + [0] * len(seen), pa.int64()),
+                pa.array([forms[0][s] for s in both] + triples[seen].tolist(), pa.int64()),
             ],
-            ["sequence", "cell", "toxic", "clean"],
+            ["form", "cell", "toxic", "clean"],
         )
 
     toxic = sum(labels.values())
     share = toxic / max(1, len(labels) - toxic)
     evidence = F.log((F.col("toxic") + PRIOR) / (F.col("clean") * share + PRIOR))
+    expected = (F.col("toxic") + F.col("clean")) * (toxic / len(labels))
+    telling = (F.col("evidence") > LEAST_EVIDENCE) & (F.col("toxic") - expected > SIGNIFICANT * F.sqrt(expected))
     found = (
         docs.select("doc_id", "text")
         .mapInArrow(count, FOUND_SCHEMA)
-        .groupBy("sequence", "cell")
+        .groupBy("form", "cell")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .withColumn("evidence", evidence)
-        .where(F.col("cell").isNotNull() | (F.col("evidence") > LEAST_EVIDENCE))
-        .select("sequence", "cell", "clean", "evidence")
+        .where(F.col("cell").isNotNull() | telling)
+        .select("form", "cell", "clean", "evidence")
         .toPandas()
     )
-    cells = found[found["sequence"].isna()]
+    cells = found[found["form"].isna()]
     triples = np.zeros(TRIPLES)
     triples[cells["cell"].to_numpy(dtype=np.int64)] = cells["clean"]
-    weights = found[found["sequence"].notna()]
-    return dict(zip(weights["sequence"], weights["evidence"])), triples
+    weights = found[found["form"].notna()]
+    return dict(zip(weights["form"], weights["evidence"])), triples
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray, ridge: float = 0.01) -> tuple[float, float]:
