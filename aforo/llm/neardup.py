@@ -8,7 +8,9 @@ similarity is then computed from the texts.
 
 A band shared by many documents gives no pairs among them: each is compared
 with the least of them, which in a group of copies settles nearly all. Where
-documents of one band are still in different groups, the rest is compared too.
+documents of one band are still in different groups, they are compared in
+blocks of bounded size by matrix products, which return a few links that hold
+each group together.
 """
 
 from __future__ import annotations
@@ -35,8 +37,11 @@ SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
 # Document frequencies are kept by shingle hash; shingles that share a cell share their frequency.
 FREQUENCY_CELLS = 1 << 18
-# A band with at most so many documents left to compare is compared in pairs.
-PAIRED = 32
+# Documents, and bytes of their texts, that are compared with each other or another block at a time.
+BLOCK_DOCUMENTS = 512
+BLOCK_BYTES = 16_000_000
+# Shingles of a block that are held as a matrix at a time.
+COLUMNS = 4096
 HELD_WORDS = 1_000_000
 
 
@@ -118,6 +123,46 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return float(shared / (total - shared)) if total else 0.0
 
 
+def spanning_links(sets: list[tuple[np.ndarray, np.ndarray]], idf: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links between similar sets, as few as connect all that links between them could.
+
+    A shingle that occurs n times counts as n elements, so the lesser of two
+    weights is the weight of the elements in both, and a product of matrices
+    gives it for all sets at once.
+    """
+    keys, owners, weights = [], [], []
+    for owner, (hashes, counts) in enumerate(sets):
+        each = np.repeat(hashes, counts)
+        turn = np.arange(len(each)) - np.repeat(np.cumsum(counts) - counts, counts)
+        keys.append(each + turn.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        owners.append(np.full(len(each), owner))
+        weights.append(idf[_cells(each)])
+    total = np.array([own.sum() for own in weights])
+    elements, column, met = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(met[column] > 1)
+    shared = shared[np.argsort(column[shared], kind="stable")]
+    owner, root = np.concatenate(owners)[shared], np.sqrt(np.concatenate(weights)[shared]).astype(np.float32)
+    column = np.cumsum(np.append(0, np.diff(column[shared]) > 0)) if len(shared) else column[shared]
+    both = np.zeros((len(sets), len(sets)))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, (first, first + COLUMNS)))
+        matrix = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+        matrix[owner[part], column[part] - first] = root[part]
+        both += matrix @ matrix.T
+    similar = both >= similarity * (total[:, None] + total[None] - both)
+    links, waiting = [], np.ones(len(sets), dtype=bool)
+    for start in range(len(sets)):
+        reached = [start] if waiting[start] else []
+        waiting[start] = False
+        while reached:
+            at = reached.pop()
+            found = np.flatnonzero(similar[at] & waiting)
+            waiting[found] = False
+            links += [(at, int(other)) for other in found]
+            reached += found.tolist()
+    return links
+
+
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     """The IDF of every frequency cell, counted over all documents."""
 
@@ -137,12 +182,12 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, idf: Broadcast) -> DataFrame:
-    """(doc_id, text_key, bands) of every document with a word; texts of the same words share text_key."""
+    """(doc_id, text_key, size, bands) of every document with a word; texts of the same words share text_key."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, weights = WordNumbers(), idf.value
         for batch in batches:
-            ids, keys, bands = [], [], []
+            ids, keys, sizes, bands = [], [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), utf8_values(batch.column(1))):
                 own = word_numbers(text, numbers)
                 if not len(own):
@@ -150,15 +195,17 @@ def _signatures(docs: DataFrame, idf: Broadcast) -> DataFrame:
                 hashes, counts = shingles(own)
                 ids.append(doc_id)
                 keys.append(blake2b(own.tobytes(), digest_size=16).digest())
+                sizes.append(len(text))
                 bands.append(band_keys(weighted_samples(hashes, counts * weights[_cells(hashes)])))
             flat = pa.array(np.concatenate(bands) if bands else np.zeros(0, dtype=np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1, dtype=np.int32) * BANDS), flat)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(keys, pa.binary()), lists], ["doc_id", "text_key", "bands"]
+                [pa.array(ids, pa.int64()), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), lists],
+                ["doc_id", "text_key", "size", "bands"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, text_key binary, bands array<long>"
+        sign, "doc_id long, text_key binary, size long, bands array<long>"
     )
 
 
@@ -183,13 +230,45 @@ def _verified(pairs: DataFrame, docs: DataFrame, idf: Broadcast, similarity: flo
     return with_both.select("u", "v", "text_u", "text_v").mapInArrow(compare, "u long, v long")
 
 
-def _with_component(members: DataFrame, components: DataFrame) -> DataFrame:
-    """``members`` (band, doc_id) of bands that still hold several components."""
+def _open_bands(members: DataFrame, components: DataFrame) -> DataFrame:
+    """(band, doc_id, blocks): the ``members`` (band, doc_id, size) of bands that hold several components.
+
+    ``blocks`` is the number of blocks into which the band is to be split. Of
+    bands with the same members, one is enough.
+    """
     labelled = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    open_bands = labelled.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    return labelled.join(open_bands.select("band"), "band", "left_semi")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("size") / BLOCK_BYTES)).cast("int")
+    several = (
+        labelled.groupBy("band")
+        .agg(
+            F.min("component").alias("a"),
+            F.max("component").alias("b"),
+            F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members"),
+            blocks.alias("blocks"),
+        )
+        .where("a < b")
+        .groupBy("members", "blocks")
+        .agg(F.min("band").alias("band"))
+    )
+    return labelled.join(several.select("band", "blocks"), "band").select("band", "doc_id", "blocks")
+
+
+def _linked_in_blocks(members: DataFrame, docs: DataFrame, idf: Broadcast, similarity: float) -> DataFrame:
+    """Links (u, v) that connect the similar documents of each band, from ``members`` (band, doc_id, blocks)."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        numbers, ids = WordNumbers(), block.column("doc_id").to_pylist()
+        sets = [shingles(word_numbers(text, numbers)) for text in utf8_values(block.column("text").combine_chunks())]
+        links = spanning_links(sets, idf.value, similarity)
+        return pa.table({"u": pa.array([ids[a] for a, _ in links], pa.int64()), "v": pa.array([ids[b] for _, b in links], pa.int64())})
+
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other), F.greatest(own, other)))
+    placed = members.select("doc_id", "band", F.explode(pairs).alias("pair"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").dropDuplicates(["doc_id"])
+    return placed.join(texts, "doc_id").groupBy("band", "pair").applyInArrow(compare, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -205,30 +284,17 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     idf = spark.sparkContext.broadcast(inverse_frequencies(docs))
     signed = cut_lineage(_signatures(docs, idf))
     # Documents of the same words are one from here on.
-    texts = cut_lineage(signed.groupBy("text_key").agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("doc_id")))
-    members = texts.select(F.explode("bands").alias("band"), "doc_id")
+    same = signed.groupBy("text_key").agg(F.min_by(F.struct("size", "bands"), "doc_id").alias("of"), F.min("doc_id").alias("doc_id"))
+    texts = cut_lineage(same.select("text_key", "doc_id", "of.*"))
+    members = texts.select(F.explode("bands").alias("band"), "doc_id", "size")
     crowded = members.groupBy("band").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    members = cut_lineage(members.join(crowded.select("band", "least"), "band").where("doc_id > least"))
-    stars = members.select(F.col("doc_id").alias("u"), F.col("least").alias("v")).distinct()
+    members = cut_lineage(members.join(crowded.select("band", "least"), "band"))
+    stars = members.where("doc_id > least").select(F.col("doc_id").alias("u"), F.col("least").alias("v")).distinct()
     edges = cut_lineage(_verified(cut_lineage(stars), docs, idf, similarity))
+    # The least document of a band has met all others.
+    rest = cut_lineage(_open_bands(members.where("doc_id > least"), connected_components(edges)))
+    edges = edges.unionByName(cut_lineage(_linked_in_blocks(rest, docs, idf, similarity)))
     components = connected_components(edges)
-    members = cut_lineage(_with_component(members.select("band", "doc_id"), components))
-    while not members.isEmpty():
-        # The least document of each band has met all others before, so a band ends after its last pair.
-        sizes = members.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("least"))
-        sized = members.join(sizes, "band")
-        few = sized.where(F.col("n") <= PAIRED).select("band", "doc_id", "component")
-        pairs = (
-            few.alias("a")
-            .join(few.alias("b"), "band")
-            .where("a.doc_id > b.doc_id and a.component != b.component")
-            .select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v"))
-        )
-        many = sized.where((F.col("n") > PAIRED) & (F.col("doc_id") > F.col("least")))
-        pairs = pairs.unionByName(many.select(F.col("doc_id").alias("u"), F.col("least").alias("v")))
-        edges = edges.unionByName(cut_lineage(_verified(cut_lineage(pairs.distinct()), docs, idf, similarity)))
-        components = connected_components(edges)
-        members = cut_lineage(_with_component(many.select("band", "doc_id"), components))
     same_words = signed.select("doc_id", "text_key").join(texts.select("text_key", F.col("doc_id").alias("node")), "text_key")
     classes = (
         same_words.join(components, "node", "left")
