@@ -15,6 +15,8 @@ from pyspark.sql.types import DoubleType
 
 REPORT_DECIMALS = 4
 TIE_NUDGE = 1e-8
+# Computed values that are equal to so many decimals are tied when they are ranked.
+TIE_DECIMALS = 9
 
 
 def rounded(df: DataFrame, decimals: int = REPORT_DECIMALS) -> DataFrame:

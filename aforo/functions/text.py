@@ -21,6 +21,9 @@ DATA_LINE = r"^[0-9]"
 # Signs, exponents, commas, padding, ".5" and "5." are all rejected.
 PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 
+# The daily feeds write this value where a reading is missing.
+MISSING_FLAG = -999.0
+
 # Day-first files: optional minus, digits, at most one decimal comma.
 COMMA_DECIMAL = r"^-?[0-9]+(,[0-9]+)?\z"
 
@@ -81,6 +84,11 @@ def comma_decimal_or_null(text: str | Column) -> Column:
     return F.when(t.rlike(COMMA_DECIMAL), F.replace(t, F.lit(","), F.lit(".")).cast("double"))
 
 
+def decimal_or_null(text: str | Column) -> Column:
+    """Value written with a decimal comma or point (``12,5``, ``12.5``); NULL if malformed."""
+    return F.replace(col_(text), F.lit(","), F.lit(".")).try_cast("double")
+
+
 def day_first_timestamp_or_null(text: str | Column) -> Column:
     """``d/M/yyyy H:mm[:ss]`` as a wall-clock TIMESTAMP_NTZ; NULL if malformed or not a real instant.
 

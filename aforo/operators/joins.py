@@ -77,11 +77,6 @@ def lookup_climatology(periods: DataFrame, clim: DataFrame, by: Sequence[str]) -
     return periods.join(clim, [*by, "month"], "inner")
 
 
-def attach_stats(long: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Monthly rows with their series' calendar-month statistics."""
-    return long.join(stats, [*by, "month"], "inner")
-
-
 def missing_periods(seen: DataFrame, observed: DataFrame, by: Sequence[str]) -> DataFrame:
     """Periods present in ``seen`` but absent from ``observed`` (anti join)."""
     return seen.join(observed.select(*by, "year", "month"), [*by, "year", "month"], "left_anti")

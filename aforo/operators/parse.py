@@ -58,7 +58,7 @@ def parse_daily_readings(readings: DataFrame, strict: bool = True) -> DataFrame:
     """
     given = readings.filter(T.blank_to_null("valor").isNotNull())
     ts = T.day_first_timestamp_or_null("fecha")
-    value = T.comma_decimal_or_null("valor")
+    value = T.decimal_or_null("valor")
     if strict:
         ts = T.required(ts, F.concat_ws(";", "id_estacion", "fecha", "valor"), "fielded reading timestamp")
         value = T.required(value, F.concat_ws(";", "id_estacion", "fecha", "valor"), "fielded reading value")

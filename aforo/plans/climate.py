@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.functions.present import rounded
+from aforo.functions.present import TIE_DECIMALS, rounded
 from aforo.operators.aggregate import climatology, monthly_mean, seasonal_stats
 from aforo.operators.anomaly import seasonal_zscore
 from aforo.operators.gapfill import fill_blank_months
@@ -273,8 +273,8 @@ EXTREME_MONTHS_SQL = (
     + f""",
 r AS (
   SELECT station_code, year, month, zscore,
-         row_number() OVER (PARTITION BY station_code ORDER BY zscore ASC, year, month) AS lo,
-         row_number() OVER (PARTITION BY station_code ORDER BY zscore DESC, year, month) AS hi
+         row_number() OVER (PARTITION BY station_code ORDER BY round(zscore, 9) ASC, year, month) AS lo,
+         row_number() OVER (PARTITION BY station_code ORDER BY round(zscore, 9) DESC, year, month) AS hi
   FROM raw_z WHERE zscore IS NOT NULL
 )
 SELECT station_code, 'low' AS kind, CAST(lo AS INTEGER) AS rank_no, year, month, {S.rounded('zscore')} AS zscore FROM r WHERE lo <= 5
@@ -335,6 +335,7 @@ def seasonal_amplitude(spark: SparkSession, folder: str) -> DataFrame:
     """Wettest and driest calendar month of each raw daily gauge and their difference."""
     t = LandedTables(spark, folder)
     clim = climatology(raw_daily_monthly(t.daily_lines), CODE)
+    clim = clim.withColumn("clim_value", F.round("clim_value", TIE_DECIMALS))
     out = clim.groupBy("station_code").agg(
         F.max(F.struct(F.col("clim_value"), (-F.col("month")).alias("neg_month"))).alias("_wet"),
         F.min(F.struct(F.col("clim_value"), F.col("month"))).alias("_dry"),
@@ -355,7 +356,7 @@ SEASONAL_AMPLITUDE_SQL = (
     "WITH"
     + S.RAW_DAILY_MONTHLY_CTE
     + f""",
-clim AS (SELECT station_code, month, avg(monthly_value) AS c FROM raw_monthly GROUP BY 1, 2),
+clim AS (SELECT station_code, month, round(avg(monthly_value), 9) AS c FROM raw_monthly GROUP BY 1, 2),
 r AS (
   SELECT station_code, month, c,
          row_number() OVER (PARTITION BY station_code ORDER BY c DESC, month) AS wet,

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aforo.functions import text as T
-from aforo.functions.present import rounded
+from aforo.functions.present import TIE_DECIMALS, rounded
+from aforo.functions.text import MISSING_FLAG
 from aforo.operators.parse import clean_export_readings, parse_daily_lines, parse_daily_readings
 from aforo.operators.quantiles import exact_quantiles
 from aforo.operators.screening import screen_outliers
@@ -17,7 +18,6 @@ from aforo.plans.feeds import fielded_daily_monthly, monthly_lines_feed
 from aforo.sources.tables import LandedTables
 
 # Flag value that marks a missing reading in the day-first feeds.
-MISSING_FLAG = -999.0
 
 # The export series of daily mean discharge, and the sub-daily frequency label.
 FLOW_SERIES = "Caudal medio diario"
@@ -188,7 +188,7 @@ def low_flow_7day(spark: SparkSession, folder: str) -> DataFrame:
     daily = r.groupBy("station_code", _epoch_day(F.to_date("ts")).alias("_day")).agg(F.avg("value").alias("_flow"))
     w = Window.partitionBy("station_code").orderBy("_day").rangeBetween(-6, 0)
     seven = daily.select(
-        "station_code", "_day", F.count("_flow").over(w).alias("_n"), F.avg("_flow").over(w).alias("_mean7")
+        "station_code", "_day", F.count("_flow").over(w).alias("_n"), F.round(F.avg("_flow").over(w), TIE_DECIMALS).alias("_mean7")
     ).filter(F.col("_n") == 7)
     agg = seven.groupBy("station_code", F.year(_from_epoch_day(F.col("_day"))).alias("year")).agg(
         F.min(F.struct(F.col("_mean7"), F.col("_day"))).alias("_low")
@@ -214,7 +214,7 @@ daily AS (
 w AS (
   SELECT station_code, d,
          count(flow) OVER (PARTITION BY station_code ORDER BY d RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS n,
-         avg(flow) OVER (PARTITION BY station_code ORDER BY d RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS m7
+         round(avg(flow) OVER (PARTITION BY station_code ORDER BY d RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW), 9) AS m7
   FROM daily
 ),
 c AS (SELECT station_code, CAST(year(d) AS INTEGER) AS year, d, m7 FROM w WHERE n = 7),

@@ -28,6 +28,7 @@ from aforo.operators.gapfill import patch_listed_gaps
 from aforo.operators.reshape import pivot_series
 from aforo.plans.climate import raw_daily_filled
 from aforo.plans.feeds import export_feed, fielded_daily_monthly, monthly_lines_feed
+from aforo.plans.quality import daily_line_problems
 from aforo.sources.landing import landing_rows, read_delimited, read_raw_lines
 from aforo.sources.storage import Warehouse, cut_lineage, new_work_dir
 from aforo.sources.tables import (
@@ -248,10 +249,12 @@ def run_all_layers(spark: SparkSession, folder: str, warehouse: str | None = Non
     """Create layers, land the raw feeds, build and store silver and gold.
 
     Keys are checked before each write; every table is replaced in full, so
-    running it again over the same input gives the same tables.
+    running it again over the same input gives the same tables. Malformed daily
+    lines stop the build before anything is written, so earlier loads stay.
     """
     wh = _warehouse(spark, warehouse)
     t = LandedTables(spark, folder)
+    require_empty(daily_line_problems(t.daily_lines), "malformed raw daily lines")
     create_layers(spark, wh)
     land_bronze(t, wh)
     store_silver(t, wh)
