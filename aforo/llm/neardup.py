@@ -4,7 +4,9 @@ A document is the set of its five-word shingles, weighted by TF-IDF. Improved
 consistent weighted sampling draws ``BANDS * ROWS`` shingles such that two
 documents draw the same one with their weighted Jaccard similarity as
 probability. Documents that agree on a whole band are candidates, and their
-similarity is then computed from the texts.
+similarity is then computed from the texts, with damped weights: copies make
+their own shingles common, and by plain TF-IDF a large group of near copies
+would look less alike than a small one.
 
 A band shared by many documents gives no pairs among them: each is compared
 with the least of them, which in a group of copies settles nearly all. Where
@@ -181,6 +183,11 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return np.log1p((cells[-1] + 1) / (cells[:-1] + 1))
 
 
+def damped(idf: np.ndarray) -> np.ndarray:
+    """Weights for the final comparison: the rarest shingles count half as much again as those in every text."""
+    return 1 + idf / (2 * idf.max())
+
+
 def _signatures(docs: DataFrame, idf: Broadcast) -> DataFrame:
     """(doc_id, text_key, size, bands) of every document with a word; texts of the same words share text_key."""
 
@@ -281,8 +288,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     doc_id are taken for one document.
     """
     spark = docs.sparkSession
-    idf = spark.sparkContext.broadcast(inverse_frequencies(docs))
-    signed = cut_lineage(_signatures(docs, idf))
+    idf = inverse_frequencies(docs)
+    signed = cut_lineage(_signatures(docs, spark.sparkContext.broadcast(idf)))
+    weights = spark.sparkContext.broadcast(damped(idf))
     # Documents of the same words are one from here on.
     same = signed.groupBy("text_key").agg(F.min_by(F.struct("size", "bands"), "doc_id").alias("of"), F.min("doc_id").alias("doc_id"))
     texts = cut_lineage(same.select("text_key", "doc_id", "of.*"))
@@ -290,10 +298,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     crowded = members.groupBy("band").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
     members = cut_lineage(members.join(crowded.select("band", "least"), "band"))
     stars = members.where("doc_id > least").select(F.col("doc_id").alias("u"), F.col("least").alias("v")).distinct()
-    edges = cut_lineage(_verified(cut_lineage(stars), docs, idf, similarity))
+    edges = cut_lineage(_verified(cut_lineage(stars), docs, weights, similarity))
     # The least document of a band has met all others.
     rest = cut_lineage(_open_bands(members.where("doc_id > least"), connected_components(edges)))
-    edges = edges.unionByName(cut_lineage(_linked_in_blocks(rest, docs, idf, similarity)))
+    edges = edges.unionByName(cut_lineage(_linked_in_blocks(rest, docs, weights, similarity)))
     components = connected_components(edges)
     same_words = signed.select("doc_id", "text_key").join(texts.select("text_key", F.col("doc_id").alias("node")), "text_key")
     classes = (

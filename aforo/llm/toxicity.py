@@ -202,7 +202,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, sample:
         evidence = TokenEvidence(weights, Restorer(triples))
         for batch in batches:
             found = [evidence.of_text(text or "") for text in batch.column(1).to_pylist()]
-            columns = [pa.array([x for x, _ in found], pa.float64()), pa.array([word for _, word in found], pa.string())]
+            columns = [pa.array([x for x, _ in found], pa.float64()), pa.array([word if x else "" for x, word in found], pa.string())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "evidence", "word"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -224,6 +224,10 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, whose toxicity is below one half; all labels are learned from."""
-    toxic = score_toxicity(docs, labels, F.lit(True)).where("score >= 0.5").select("doc_id").distinct()
+    """The rows of ``docs``, all columns, without toxic ones; all labels are learned from.
+
+    A document is toxic if its score is one half or more and a word of it says so, not just the
+    share of toxic labels.
+    """
+    toxic = score_toxicity(docs, labels, F.lit(True)).where("score >= 0.5 and word != ''").select("doc_id").distinct()
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
