@@ -4,12 +4,13 @@ Headers, not payloads, are shuffled by payload digest. The first page with a
 payload keeps it as a ``response`` record, and the others become ``revisit``
 records that name that response. The archives are written through Spark's text
 writer, so they can lie in any storage Spark writes to, and a failed task
-leaves nothing behind.
+leaves nothing behind. They are compressed with gzip.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -120,7 +121,7 @@ def write_archives(
         stored,
     )
     writer = resolved.select(record.alias("value")).write.option("lineSep", RECORD_END)
-    writer.option("maxRecordsPerFile", records_per_file).text(path)
+    writer.option("maxRecordsPerFile", records_per_file).text(path, compression="gzip")
 
 
 def _fields(block: bytes) -> dict[str, str]:
@@ -129,7 +130,7 @@ def _fields(block: bytes) -> dict[str, str]:
 
 
 def parse_archive(content: bytes, with_payload: bool = False) -> Iterator[dict]:
-    """The records of one uncompressed archive, found by their Content-Length.
+    """The records of one archive, once uncompressed, found by their Content-Length.
 
     The digest of a stored payload is computed from its bytes. A revisit record
     gives the digest and the length of the payload it stands for.
@@ -157,7 +158,7 @@ def parse_archive(content: bytes, with_payload: bool = False) -> Iterator[dict]:
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = False) -> DataFrame:
-    """Every record of the archives in ``path``: file, offset, record_id, record_type, target_uri,
+    """Every record of the archives in ``path``: file, offset (in the uncompressed archive), record_id, record_type, target_uri,
     payload_digest, payload_bytes, refers_to and payload (null unless asked for, and for revisits)."""
     schema = pa.schema(
         [
@@ -176,7 +177,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                rows = [{"file": file} | record for record in parse_archive(content.as_py(), with_payload)]
+                rows = [{"file": file} | record for record in parse_archive(gzip.decompress(content.as_py()), with_payload)]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
