@@ -1,12 +1,12 @@
 """Group near-duplicate documents by weighted MinHash.
 
-A document is the set of its five-word shingles, weighted by TF-IDF. Improved
-consistent weighted sampling draws ``BANDS * ROWS`` shingles such that two
-documents draw the same one with their weighted Jaccard similarity as
-probability. Documents that agree on a whole band are candidates, and their
-similarity is then computed from the texts, with damped weights: copies make
-their own shingles common, and by plain TF-IDF a large group of near copies
-would look less alike than a small one.
+A document is the set of its five-word shingles, weighted by damped TF-IDF:
+copies make their own shingles common, and by plain TF-IDF a large group of near
+copies would look less alike than a small one. Improved consistent weighted
+sampling draws ``BANDS * ROWS`` shingles such that two documents draw the same
+one with their weighted Jaccard similarity as probability. Documents that agree
+on a whole band are candidates, and their similarity is then computed from the
+texts with the same weights.
 
 A band shared by many documents gives no pairs among them: each is compared
 with the least of them, which in a group of copies settles nearly all. Where
@@ -184,15 +184,15 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def damped(idf: np.ndarray) -> np.ndarray:
-    """Weights for the final comparison: the rarest shingles count half as much again as those in every text."""
+    """Weights of shingles, for samples and comparisons: the rarest shingles count half as much again as those in every text."""
     return 1 + idf / (2 * idf.max())
 
 
-def _signatures(docs: DataFrame, idf: Broadcast) -> DataFrame:
+def _signatures(docs: DataFrame, damped_idf: Broadcast) -> DataFrame:
     """(doc_id, text_key, size, bands) of every document with a word; texts of the same words share text_key."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, weights = WordNumbers(), idf.value
+        numbers, weights = WordNumbers(), damped_idf.value
         for batch in batches:
             ids, keys, sizes, bands = [], [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), utf8_values(batch.column(1))):
@@ -288,9 +288,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     doc_id are taken for one document.
     """
     spark = docs.sparkSession
-    idf = inverse_frequencies(docs)
-    signed = cut_lineage(_signatures(docs, spark.sparkContext.broadcast(idf)))
-    weights = spark.sparkContext.broadcast(damped(idf))
+    weights = spark.sparkContext.broadcast(damped(inverse_frequencies(docs)))
+    signed = cut_lineage(_signatures(docs, weights))
     # Documents of the same words are one from here on.
     same = signed.groupBy("text_key").agg(F.min_by(F.struct("size", "bands"), "doc_id").alias("of"), F.min("doc_id").alias("doc_id"))
     texts = cut_lineage(same.select("text_key", "doc_id", "of.*"))

@@ -40,6 +40,15 @@ def test_a_crowd_of_near_copies_is_one_class(spark):
     assert set(classes(spark, rows).values()) == {0}
 
 
+def test_near_copies_of_common_passages_meet(spark):
+    # Each passage is in a third of all documents, and nearly all of two that differ in their last words.
+    passages = [text(f"passage {n}", 200) for n in range(60)]
+    rows = [(1000 + n, " ".join(random.Random(n).sample(passages, 20))) for n in range(300)]
+    rows += [(2 * n + k, f"{passage} {text(f'end {n} {k}', 16)}") for n, passage in enumerate(passages) for k in (0, 1)]
+    got = classes(spark, rows)
+    assert [got[2 * n + 1] for n in range(60)] == [2 * n for n in range(60)]
+
+
 def test_one_of_each_is_kept_with_all_columns(spark):
     one = text(4)
     kept = keep_one_of_each(docs(spark, [(5, one), (3, one), (7, None), (8, text(5))]))
