@@ -285,11 +285,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     are transitive. Returns a row per document: doc_id, class_id (the least
     doc_id of its group), class_size and kept (it is that least one). Texts
     without words, null ones too, are in a class of their own. Rows that share a
-    doc_id are taken for one document.
+    doc_id are taken for one document. A row without a doc_id is kept, in a class
+    of its own with a null class_id.
     """
-    spark = docs.sparkSession
+    spark, named = docs.sparkSession, docs.where("doc_id is not null")
     weights = spark.sparkContext.broadcast(damped(inverse_frequencies(docs)))
-    signed = cut_lineage(_signatures(docs, weights))
+    signed = cut_lineage(_signatures(named, weights))
     # Documents of the same words are one from here on.
     same = signed.groupBy("text_key").agg(F.min_by(F.struct("size", "bands"), "doc_id").alias("of"), F.min("doc_id").alias("doc_id"))
     texts = cut_lineage(same.select("text_key", "doc_id", "of.*"))
@@ -311,8 +312,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     labelled = docs.select(F.col("doc_id").cast("long")).join(classes, "doc_id", "left")
     labelled = labelled.withColumn("class_id", F.coalesce("class_id", "doc_id"))
     sizes = labelled.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return labelled.join(sizes, "class_id").select(
-        "doc_id", "class_id", "class_size", (F.col("doc_id") == F.col("class_id")).alias("kept")
+    return labelled.join(sizes, "class_id", "left").select(
+        "doc_id",
+        "class_id",
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)).alias("kept"),
     )
 
 

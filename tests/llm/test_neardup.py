@@ -55,3 +55,8 @@ def test_one_of_each_is_kept_with_all_columns(spark):
     assert kept.columns == ["doc_id", "text", "band"]
     assert sorted(r.doc_id for r in kept.collect()) == [3, 7, 8]
     assert near_duplicates(docs(spark, [])).count() == 0
+
+
+def test_rows_without_an_id_are_classes_of_their_own(spark):
+    rows = near_duplicates(docs(spark, [(1, text(6)), (2, text(6)), (None, text(6)), (None, text(6)), (None, None)])).collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, 1, 2, True), (2, 1, 2, False), *[(None, None, 1, True)] * 3]
