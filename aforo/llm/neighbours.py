@@ -3,9 +3,10 @@
 A vector is represented by its nearest pivots in order. Vectors near each
 other see the pivots in a similar order, so the footrule distance between two
 orders (the sum of the pivots' rank differences) tells which rows are worth an
-exact comparison. The index is sharded: each batch of rows posts its vectors
-in one inverted file per pivot, and a query adds up ranks over the files of
-its own pivots. Queries reach the shards in blocks of bounded size.
+exact comparison. The index is sharded: each batch of rows posts its distinct
+vectors in one inverted file per pivot, and a query adds up ranks over the files
+of its own pivots. Copies of a vector take one place in the comparison, so a
+large group of them crowds out neither its own members nor other rows. Queries reach the shards in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from aforo.sources.tables import read_table
 # Pivots are a sample of the vectors; every vector is indexed by its nearest PREFIX of them.
 PIVOTS = 512
 PREFIX = 128
-# Rows of a shard that are compared exactly: this share of it, or so many at least.
+# Distinct vectors of a shard that are compared exactly: this share of its rows, or so many at least.
 RERANK_SHARE = 0.05
 RERANK_LEAST = 400
 # Queries that are sent to every task at a time.
@@ -53,37 +54,48 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.
 
 
 class Shard:
-    """The inverted files of a batch of vectors."""
+    """The inverted files of a batch of vectors, with one entry for all rows of equal vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, prefix: int):
-        self.ids, self.vectors, self.prefix = ids, vectors, prefix
-        order = _nearest_pivots(vectors, pivots, prefix)
+        # Adding 0 makes -0.0 the same bytes as 0.0.
+        whole = np.ascontiguousarray(vectors + 0.0).view(np.dtype((np.void, vectors.itemsize * vectors.shape[1])))
+        _, first, entry = np.unique(whole.reshape(-1), return_index=True, return_inverse=True)
+        by_entry = np.lexsort((ids, entry))
+        self.ids, self.starts = ids[by_entry], np.searchsorted(entry[by_entry], np.arange(len(first) + 1))
+        self.vectors, self.prefix = vectors[first], prefix
+        order = _nearest_pivots(self.vectors, pivots, prefix)
         posted = np.argsort(order, axis=None, kind="stable")
-        self.rows, self.ranks = posted // order.shape[1], (posted % order.shape[1]).astype(np.int32)
+        self.entries, self.ranks = posted // order.shape[1], (posted % order.shape[1]).astype(np.int32)
         self.ends = np.searchsorted(order.reshape(-1)[posted], np.arange(len(pivots) + 1))
 
     def by_footrule(self, order: np.ndarray, most: int) -> np.ndarray:
-        """The ``most`` rows with the least footrule distance to a query's pivot order.
+        """The ``most`` entries with the least footrule distance to a query's pivot order, and all that tie with the last.
 
         A pivot that is missing from a prefix counts as ranked right after it. With
         prefixes of one length, the distance is a constant less twice this sum over
         the shared pivots: how far the later of both ranks is from the end.
         """
-        shared = np.zeros(len(self.ids), dtype=np.int32)
+        shared = np.zeros(len(self.vectors), dtype=np.int32)
         for rank, pivot in enumerate(order):
             posting = slice(self.ends[pivot], self.ends[pivot + 1])
-            shared[self.rows[posting]] += self.prefix - np.maximum(self.ranks[posting], rank)
+            shared[self.entries[posting]] += self.prefix - np.maximum(self.ranks[posting], rank)
         if most >= len(shared):
             return np.arange(len(shared))
-        return np.argpartition(-shared, most - 1)[:most]
+        return np.flatnonzero(shared >= np.partition(shared, -most)[-most])
 
     def nearest(self, query_id: int, query: np.ndarray, order: np.ndarray, k: int, most: int) -> tuple:
         """Ids and exact distances of the ``k`` nearest rows among the best by footrule."""
-        rows = self.by_footrule(order, most)
-        rows = rows[self.ids[rows] != query_id]
-        distance = np.sqrt(((self.vectors[rows] - query) ** 2).sum(axis=1))
-        best = np.lexsort((self.ids[rows], distance))[:k]
-        return self.ids[rows][best], distance[best]
+        entries = self.by_footrule(order, most)
+        distance = np.sqrt(((self.vectors[entries] - query) ** 2).sum(axis=1))
+        if len(entries) > k + 1:
+            # One entry more than asked for, as the query may be alone in its own.
+            near = distance <= np.partition(distance, k)[k]
+            entries, distance = entries[near], distance[near]
+        rows = [self.ids[self.starts[entry] : self.starts[entry + 1]] for entry in entries]
+        rows = [ids[ids != query_id][:k] for ids in rows]
+        ids, distance = np.concatenate(rows), np.repeat(distance, [len(own) for own in rows])
+        best = np.lexsort((ids, distance))[:k]
+        return ids[best], distance[best]
 
 
 def nearest_neighbours(
