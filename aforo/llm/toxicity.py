@@ -3,7 +3,8 @@
 Writers hide words with look-alike signs (``m0r0n``), gaps (``m o r o n``) and
 repeated letters (``mooooron``). A noisy channel turns a disguised token into a
 lattice of the letters it may stand for, and Viterbi decoding picks the path
-that a character language model finds likeliest. Words, plain or restored, are
+that a character language model finds likeliest. As the gaps of a spaced run
+hide where its words end, its lattice has word breaks too. Words, plain or restored, are
 then judged by the word forms that set toxic documents apart.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ LOOKALIKES = {
 }
 # Log-probabilities of the channel: a sign in place of a letter, and one that only separates letters.
 AS_LETTER, AS_GAP, AS_MARK = -1.0, -7.0, -1.0
+# Letters by which whole words are told apart.
+WHOLE = 30
 # Letters of a word's beginning that stand for all its endings.
 STEMS = range(5, 10)
 # Toxic documents that a word form needs, beyond its share, to count half as much as it could.
@@ -41,16 +44,16 @@ LEAST_EVIDENCE = 1.0
 # are about a million forms, and chance favours some of them.
 SIGNIFICANT = 5.0
 HELD_TOKENS = 500_000
-LONGEST_DISGUISE = 40
 WORD = re.compile(r"[^\W\d_]+")
-GAPPED = re.compile(r"(?<![^\s])\S(?:[ .*_-]\S){3,}(?![^\s])")
-DISGUISED = re.compile(r"[^\W\d_][\W\d_]+[^\W\d_]|^[\d@$!|+€(£][^\W\d_]|([^\W\d_])\1\1")
+LETTER = re.compile(r"[^\W\d_]")
+GAPPED = re.compile(r"(?<!\w)\S(?:[ .*_-]\S){3,}(?!\w)")
+DISGUISED = re.compile(rf"[^\W\d_][\W\d_]+[^\W\d_]|[{re.escape(''.join(LOOKALIKES))}]|([^\W\d_])\1\1")
 FOUND_SCHEMA = "form string, cell int, toxic long, clean long"
 
 
 def word_forms(word: str) -> set[str]:
     """A word as a whole and by its beginnings, which endings leave alone."""
-    return {f"^{word[:30]}$"} | {f"^{word[:n]}" for n in STEMS if n <= len(word)}
+    return {f"^{word[:WHOLE]}$"} | {f"^{word[:n]}" for n in STEMS if n <= len(word)}
 
 
 class Restorer:
@@ -73,22 +76,65 @@ class Restorer:
                 kept = [("", AS_MARK)]
             yield kept
 
+    def _extend(self, paths: dict, kept: list[tuple[str, float]], join: Callable) -> dict:
+        """The likeliest path to each pair of last letters, one step on."""
+        ahead: dict = {}
+        for (a, b), (score, word) in paths.items():
+            for letters, channel in kept:
+                x, y, total = a, b, score + channel
+                for letter in letters:
+                    code = int(self.codes[ord(letter)])
+                    total += self.model[x, y, code]
+                    x, y = y, code
+                if (x, y) not in ahead or total > ahead[x, y][0]:
+                    ahead[x, y] = total, join(word, letters)
+        return ahead
+
+    def endings(self, token: str, end: int) -> Iterator[str]:
+        """The likeliest word behind a token, for each place from ``end`` on where it may stop."""
+
+        def join(word: str, letters: str) -> str:
+            return (word + letters)[:WHOLE]
+
+        def likeliest() -> str:
+            return max(self._extend(paths, [(" ", 0.0)], join).values())[1].strip()
+
+        paths, at = {(0, 0): (0.0, "")}, 0
+        for run, kept in zip(re.finditer(r"(.)\1*", token, re.DOTALL), self.choices(token)):
+            if at >= end:
+                yield likeliest()
+            paths, at = self._extend(paths, kept, join), run.end()
+            if all(len(word) == WHOLE for _, word in paths.values()):
+                break
+        yield likeliest()
+
     def restore(self, token: str) -> str:
-        """The likeliest word behind a token."""
-        paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-        for kept in [*self.choices(token), [(" ", 0.0)]]:
-            ahead: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, word) in paths.items():
-                for letters, channel in kept:
-                    x, y, total = a, b, score + channel
-                    for letter in letters:
-                        code = int(self.codes[ord(letter)])
-                        total += self.model[x, y, code]
-                        x, y = y, code
-                    if (x, y) not in ahead or total > ahead[x, y][0]:
-                        ahead[x, y] = total, word + letters
-            paths = ahead
-        return max(paths.values())[1].strip()
+        """The likeliest word behind a token, by its first ``WHOLE`` letters."""
+        return next(self.endings(token, len(token)))
+
+    def readings(self, token: str) -> set[str]:
+        """The words behind a token, whose first and last signs may be letters or punctuation."""
+        core = re.search(r"[^\W_](?:.*[^\W_])?", token, re.DOTALL)
+        before = [run.start() for run in re.finditer(r"(.)\1*", token[: core.start()], re.DOTALL) if run[1] in LOOKALIKES]
+        # An earlier start would make a word of more than WHOLE letters.
+        starts = [*before[-WHOLE:], core.start()]
+        return {word for start in starts for word in self.endings(token[start:], core.end() - start)}
+
+    def spaced_words(self, signs: str) -> list[str]:
+        """The likeliest words behind signs that stood apart, each of which may end a word."""
+        paths: dict = {(0, 0): (0.0, None)}
+        for run in re.finditer(r"(.)\1*", signs, re.DOTALL):
+            (single,) = self.choices(run[1])
+            kept = [(letters + end, channel) for letters, channel in single for end in ("", " ") if letters or not end]
+            for at in range(len(run[0])):
+                repeated = [("", 0.0)] if at and len(run[0]) > 2 else []
+                paths = self._extend(paths, kept + repeated, lambda words, letters: (words, letters))
+        # Paths are chains, so that long runs aren't copied at each step.
+        chain, found = max(self._extend(paths, [(" ", 0.0)], lambda words, _: words).values(), key=lambda path: path[0])[1], []
+        while chain:
+            chain, letters = chain
+            found.append(letters)
+        return "".join(reversed(found)).split()
 
 
 class TokenEvidence(dict):
@@ -101,13 +147,14 @@ class TokenEvidence(dict):
     def of_word(self, word: str) -> tuple[float, str]:
         return max((self.weights.get(s, 0.0) for s in word_forms(word)), default=0.0), word
 
+    def of_hidden(self, word: str) -> tuple[float, str]:
+        # Mail addresses and keys restore to some letters too, so a disguise must hide a whole known word.
+        return self.weights.get(f"^{word[:WHOLE]}$", 0.0), word
+
     def __missing__(self, token: str) -> tuple[float, str]:
         found = [self.of_word(word) for word in WORD.findall(token)]
-        core = re.sub(r"[\W_]+$", "", token)
-        if len(core) <= LONGEST_DISGUISE and DISGUISED.search(core):
-            # Mail addresses and keys restore to some letters too, so a disguise must hide a whole known word.
-            hidden = self.restorer.restore(core)
-            found.append((self.weights.get(f"^{hidden}$", 0.0), hidden))
+        if LETTER.search(token) and DISGUISED.search(token):
+            found += map(self.of_hidden, self.restorer.readings(token))
         if len(self) > HELD_TOKENS:
             self.clear()
         self[token] = strongest = max(found, default=(0.0, ""))
@@ -115,8 +162,11 @@ class TokenEvidence(dict):
 
     def of_text(self, text: str) -> tuple[float, str]:
         lower = text.lower()
-        gapped = {re.sub(r"[ .*_-]", "", match) for match in GAPPED.findall(lower)}
-        return max(map(self.__getitem__, gapped.union(lower.split())), default=(0.0, ""))
+        # Every other sign of a spaced run is a gap.
+        gapped = {signs for match in GAPPED.findall(lower) if LETTER.search(signs := match[::2])}
+        apart = {word for signs in gapped for word in self.restorer.spaced_words(signs)}
+        found = [*map(self.__getitem__, gapped.union(lower.split())), *map(self.of_hidden, apart)]
+        return max(found, default=(0.0, ""))
 
 
 def _learn(docs: DataFrame, labels: dict[int, int]) -> tuple[dict[str, float], np.ndarray]:

@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from aforo.llm.letters import TRIPLES, letter_codes, letter_triples
-from aforo.llm.toxicity import Restorer, reject_toxic, score_toxicity, toxic_documents
+from aforo.llm.toxicity import Restorer, TokenEvidence, reject_toxic, score_toxicity, toxic_documents
 
 
 def test_disguises_are_undone():
@@ -11,6 +11,16 @@ def test_disguises_are_undone():
     assert {restorer.restore(word) for word in ("m0r0n", "mooooron", "m.o.r.o.n", "moron")} == {"moron"}
 
 
+def test_disguises_reach_the_decoder_wherever_they_are():
+    # Made up for the test.
+    codes = letter_codes("you moron what a moron you bimbo a dumbass the morning more or less a class of you " * 20)
+    restorer = Restorer(np.bincount(letter_triples(codes), minlength=TRIPLES).astype(float))
+    evidence = TokenEvidence({"^moron$": 3.0, "^bimbo$": 3.0, "^dumbass$": 3.0, "^ass$": 3.0}, restorer)
+    hidden = ["a m o r o n", "y o u m o r o n", "so m o r o n!", "bimb0", "(bimb0)!", "dumba$$", "dumba$$!", "m" + "o" * 60 + "ron", "m" + "." * 60 + "oron"]
+    assert [text for text in hidden if evidence.of_text(text)[0] < 3] == []
+    assert [text for text in ("a c l a s s", "more!", "(class)", "- - - - -", "1 2 3 4 5", "455", "x" * 50) if evidence.of_text(text)[0]] == []
+
+
 def test_held_out_documents_are_told_apart(spark, sf_mid):
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet").select("doc_id", "toxic")
     rows = toxic_documents(spark, sf_mid).where("held_out").join(labels, "doc_id").collect()
