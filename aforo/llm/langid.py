@@ -1,6 +1,6 @@
 """Identify languages with hyperdimensional profiles.
 
-Every letter has a random vector of ones and minus ones. The vector of a
+Every letter of any script has a random vector of ones and minus ones. The vector of a
 letter triple binds (multiplies) its letters' vectors, each permuted by its
 place. A text bundles (adds up) its triples, a language bundles the texts
 known to be in it, and a text belongs to the language with the largest cosine.
@@ -16,44 +16,75 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.llm.letters import CODES, TRIPLES, letter_codes, letter_triples
+from aforo.llm.letters import letter_points
 from aforo.sources.tables import read_table
 
 DIMENSIONS = 512
 UNKNOWN = "und"
+# Letter triples that are held before they are bundled, and distinct ones whose vectors are held.
+HELD_TRIPLES = 2_000_000
+HELD_VECTORS = 4096
+POINT_BITS = 21
 
 
 @cache
-def triple_vectors(seed: int = 11) -> np.ndarray:
-    """The vector of every letter triple, in the order of ``letter_triples``."""
-    letters = np.random.default_rng(seed).choice(np.array([-1, 1], dtype=np.int8), (CODES, DIMENSIONS))
-    first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    pairs = first[:, None] * second[None]
-    return (pairs[:, :, None] * letters[None, None]).reshape(TRIPLES, DIMENSIONS)
+def letter_vector(point: int) -> np.ndarray:
+    """The vector of a code point, drawn from a seed of its own; 0 stands between words."""
+    return np.random.default_rng((11, point)).choice(np.array([-1, 1], dtype=np.int8), DIMENSIONS)
+
+
+def point_triples(text: str) -> np.ndarray:
+    """Each three letters in a row as one number; word ends count as letters."""
+    points = letter_points(text).astype(np.int64)
+    return (points[:-2] << 2 * POINT_BITS) | (points[1:-1] << POINT_BITS) | points[2:]
+
+
+def bundle(triples: np.ndarray) -> np.ndarray:
+    """The sum of the vectors of letter triples."""
+    distinct, counts = np.unique(triples, return_counts=True)
+    points = np.stack([distinct >> 2 * POINT_BITS, distinct >> POINT_BITS, distinct]) & ((1 << POINT_BITS) - 1)
+    letters, places = np.unique(points, return_inverse=True)
+    vectors = np.array([letter_vector(int(point)) for point in letters])
+    before, between = np.roll(vectors, 2, axis=1), np.roll(vectors, 1, axis=1)
+    total = np.zeros(DIMENSIONS, dtype=np.float64)
+    for first in range(0, len(distinct), HELD_VECTORS):
+        a, b, c = places.reshape(3, -1)[:, first : first + HELD_VECTORS]
+        bound = before[a] * between[b] * vectors[c]
+        total += counts[first : first + HELD_VECTORS].astype(np.float32) @ bound.astype(np.float32)
+    return total
 
 
 def text_vector(text: str) -> np.ndarray | None:
     """The bundle of a text's letter triples; None if it has no letter."""
-    codes = letter_codes(text)
-    if len(codes) < 3:
-        return None
-    triples, counts = np.unique(letter_triples(codes), return_counts=True)
-    return counts.astype(np.float32) @ triple_vectors()[triples].astype(np.float32)
+    triples = point_triples(text)
+    return bundle(triples).astype(np.float32) if len(triples) else None
 
 
 def _bundle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
+    totals: dict[str, np.ndarray] = {}
+    held: dict[str, list[np.ndarray]] = {}
+    n_held = 0
+
+    def add_held() -> None:
+        for language, triples in held.items():
+            # Whole numbers, so that sums don't depend on the order of tasks.
+            own = bundle(np.concatenate(triples)).astype(np.int64)
+            totals[language] = totals.get(language, 0) + own
+        held.clear()
+
     for batch in batches:
         for language, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            own = counts.setdefault(language, np.zeros(TRIPLES, dtype=np.int64))
-            triples, n = np.unique(letter_triples(letter_codes(text)), return_counts=True)
-            own[triples] += n
-    for language, own in counts.items():
-        seen = np.flatnonzero(own)
-        # In double precision, so that sums don't depend on the order of tasks.
-        bundle = own[seen].astype(np.float64) @ triple_vectors()[seen].astype(np.float64)
+            triples = point_triples(text)
+            if len(triples):
+                held.setdefault(language, []).append(triples)
+                n_held += len(triples)
+            if n_held > HELD_TRIPLES:
+                add_held()
+                n_held = 0
+    add_held()
+    for language, total in totals.items():
         yield pa.RecordBatch.from_arrays(
-            [pa.array([language] * DIMENSIONS), pa.array(range(DIMENSIONS), pa.int32()), pa.array(bundle.astype(np.int64))],
+            [pa.array([language] * DIMENSIONS), pa.array(range(DIMENSIONS), pa.int32()), pa.array(total)],
             ["lang", "dimension", "total"],
         )
 

@@ -21,11 +21,16 @@ def code_table() -> np.ndarray:
     return table
 
 
+def letter_points(text: str) -> np.ndarray:
+    """Code points of the letters of a text, with one 0 before, between and after words."""
+    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    points = np.where(code_table()[points] > 0, points, 0)
+    return points[(points > 0) | np.append(True, points[:-1] > 0)]
+
+
 def letter_codes(text: str) -> np.ndarray:
     """Codes of the letters of a text, with one 0 before, between and after words."""
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    codes = code_table()[points]
-    return codes[(codes > 0) | np.append(True, codes[:-1] > 0)]
+    return code_table()[letter_points(text)]
 
 
 def letter_triples(codes: np.ndarray) -> np.ndarray:
