@@ -6,15 +6,12 @@ import os
 
 import duckdb
 
-TABLES = ("gauge_stations", "hydro_export", "daily_lines", "daily_readings", "monthly_lines", "gap_periods")
-
 
 def duck(folder: str, sql: str):
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if glob.glob(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        table = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     rows = cur.fetchall()
