@@ -13,6 +13,10 @@ with the least of them, which in a group of copies settles nearly all. Where
 documents of one band are still in different groups, they are compared in
 blocks of bounded size by matrix products, which return a few links that hold
 each group together.
+
+Texts are fetched last. Similar documents have similar total weights and draw
+mostly the same shingles, so a short profile of each document, its weight and
+a byte of each draw, rules out nearly all others first.
 """
 
 from __future__ import annotations
@@ -25,11 +29,12 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.llm.bytetext import utf8_values, words
 from aforo.llm.components import connected_components
+from aforo.operators.joins import lookup_join_on
 from aforo.sources.storage import cut_lineage
 from aforo.sources.tables import read_table
 
@@ -39,6 +44,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
 # Document frequencies are kept by shingle hash; shingles that share a cell share their frequency.
 FREQUENCY_CELLS = 1 << 18
+# Two documents at a similarity of 0.8 agree on fewer of their 36 samples once in 30,000 pairs.
+LEAST_AGREEING = 18
+# Profiles that are compared with each other or another block at a time.
+BLOCK_PROFILES = 2048
 # Documents, and bytes of their texts, that are compared with each other or another block at a time.
 BLOCK_DOCUMENTS = 512
 BLOCK_BYTES = 16_000_000
@@ -189,12 +198,12 @@ def damped(idf: np.ndarray) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, damped_idf: Broadcast) -> DataFrame:
-    """(doc_id, text_key, size, bands) of every document with a word; texts of the same words share text_key."""
+    """Key, size, profile (weight and samples) and bands of every document with a word; texts of the same words share text_key."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, weights = WordNumbers(), damped_idf.value
         for batch in batches:
-            ids, keys, sizes, bands = [], [], [], []
+            ids, keys, sizes, totals, profiles, bands = [], [], [], [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), utf8_values(batch.column(1))):
                 own = word_numbers(text, numbers)
                 if not len(own):
@@ -203,19 +212,57 @@ def _signatures(docs: DataFrame, damped_idf: Broadcast) -> DataFrame:
                 ids.append(doc_id)
                 keys.append(blake2b(own.tobytes(), digest_size=16).digest())
                 sizes.append(len(text))
-                bands.append(band_keys(weighted_samples(hashes, counts * weights[_cells(hashes)])))
+                own_weights = counts * weights[_cells(hashes)]
+                samples = weighted_samples(hashes, own_weights)
+                totals.append(float(own_weights.sum()))
+                profiles.append(_mixed(samples).astype(np.uint8).tobytes())
+                bands.append(band_keys(samples))
             flat = pa.array(np.concatenate(bands) if bands else np.zeros(0, dtype=np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1, dtype=np.int32) * BANDS), flat)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), lists],
-                ["doc_id", "text_key", "size", "bands"],
+                [
+                    pa.array(ids, pa.int64()), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()),
+                    pa.array(totals, pa.float64()), pa.array(profiles, pa.binary()), lists,
+                ],
+                ["doc_id", "text_key", "size", "weight", "samples", "bands"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, text_key binary, size long, bands array<long>"
+        sign, "doc_id long, text_key binary, size long, weight double, samples binary, bands array<long>"
     )
 
 
+def plausible(weights: tuple[np.ndarray, np.ndarray], samples: tuple[np.ndarray, np.ndarray], similarity: float) -> np.ndarray:
+    """Whether pairs of profiles, given by arrays that broadcast, may belong to texts that are similar enough.
+
+    No similarity exceeds the ratio of the total weights; the samples' agreement estimates it.
+    """
+    agreeing = np.zeros(np.broadcast_shapes(*(w.shape for w in weights)), dtype=np.uint8)
+    for at in range(BANDS * ROWS):
+        agreeing += samples[0][..., at] == samples[1][..., at]
+    return (agreeing >= LEAST_AGREEING) & (np.minimum(*weights) >= similarity * (1 - 1e-9) * np.maximum(*weights))
+
+
+def _profile_columns(rows: pa.RecordBatch | pa.Table, end: str = "") -> tuple[np.ndarray, np.ndarray]:
+    samples = np.frombuffer(b"".join(rows.column(f"samples{end}").to_pylist()), dtype=np.uint8)
+    return rows.column(f"weight{end}").to_numpy(), samples.reshape(-1, BANDS * ROWS)
+
+
+def _plausible_pairs(pairs: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
+    """The rows (u, v) of ``pairs`` that the profiles (doc_id, weight, samples) don't rule out."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (weight_u, samples_u), (weight_v, samples_v) = (_profile_columns(batch, end) for end in ("_u", "_v"))
+            kept = plausible((weight_u, weight_v), (samples_u, samples_v), similarity)
+            yield batch.select(["u", "v"]).filter(pa.array(kept))
+
+    for end in ("u", "v"):
+        own = profiles.select(F.col("doc_id").alias(end), F.col("weight").alias(f"weight_{end}"), F.col("samples").alias(f"samples_{end}"))
+        pairs = pairs.join(own, end)
+    return pairs.mapInArrow(compare, "u long, v long")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, idf: Broadcast, similarity: float) -> DataFrame:
     """The rows (u, v) of ``pairs`` whose texts are similar enough. Only texts in pairs are shuffled."""
 
@@ -238,32 +285,56 @@ def _verified(pairs: DataFrame, docs: DataFrame, idf: Broadcast, similarity: flo
 
 
 def _open_bands(members: DataFrame, components: DataFrame) -> DataFrame:
-    """(band, doc_id, blocks): the ``members`` (band, doc_id, size) of bands that hold several components.
+    """(band, doc_id, size, component): the ``members`` (band, doc_id, size) of bands that hold several components.
 
-    ``blocks`` is the number of blocks into which the band is to be split. Of
-    bands with the same members, one is enough.
+    Of bands with the same members, one is enough.
     """
     labelled = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("size") / BLOCK_BYTES)).cast("int")
     several = (
         labelled.groupBy("band")
         .agg(
             F.min("component").alias("a"),
             F.max("component").alias("b"),
+            F.count("*").alias("n"),
             F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members"),
-            blocks.alias("blocks"),
         )
         .where("a < b")
-        .groupBy("members", "blocks")
+        .groupBy("members", "n")
         .agg(F.min("band").alias("band"))
     )
-    return labelled.join(several.select("band", "blocks"), "band").select("band", "doc_id", "blocks")
+    return labelled.join(several.select("band"), "band")
+
+
+def _by_block_pairs(members: DataFrame, most: Column) -> DataFrame:
+    """``members`` (band, doc_id, size), once for each pair of blocks of their band that holds them.
+
+    ``most`` says how many blocks the members of a band need. All members of a block are in
+    its pairs, so any two members of a band meet.
+    """
+    blocks = members.groupBy("band").agg(F.ceil(most).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other), F.greatest(own, other)))
+    return members.join(blocks, "band").select(*members.columns, F.explode(pairs).alias("pair"))
+
+
+def _in_question(members: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
+    """The rows (band, doc_id, size) of ``members`` whose profile is like that of a member in another component."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        (weights, samples), component = _profile_columns(block), block.column("component").to_numpy()
+        apart = component[:, None] != component[None]
+        like = plausible((weights[:, None], weights[None]), (samples[:, None], samples[None]), similarity)
+        return block.select(["band", "doc_id", "size"]).filter(pa.array((apart & like).any(axis=1)))
+
+    placed = _by_block_pairs(members, F.count("*") / BLOCK_PROFILES)
+    found = placed.join(profiles.select("doc_id", "weight", "samples"), "doc_id").groupBy("band", "pair")
+    return found.applyInArrow(compare, "band long, doc_id long, size long").distinct()
 
 
 def _linked_in_blocks(members: DataFrame, docs: DataFrame, idf: Broadcast, similarity: float) -> DataFrame:
-    """Links (u, v) that connect the similar documents of each band, from ``members`` (band, doc_id, blocks)."""
+    """Links (u, v) that connect the similar documents of each band, from ``members`` (band, doc_id, size)."""
 
     def compare(block: pa.Table) -> pa.Table:
         numbers, ids = WordNumbers(), block.column("doc_id").to_pylist()
@@ -271,11 +342,9 @@ def _linked_in_blocks(members: DataFrame, docs: DataFrame, idf: Broadcast, simil
         links = spanning_links(sets, idf.value, similarity)
         return pa.table({"u": pa.array([ids[a] for a, _ in links], pa.int64()), "v": pa.array([ids[b] for _, b in links], pa.int64())})
 
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other), F.greatest(own, other)))
-    placed = members.select("doc_id", "band", F.explode(pairs).alias("pair"))
+    placed = _by_block_pairs(members, F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("size") / BLOCK_BYTES))
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropDuplicates(["doc_id"])
-    return placed.join(texts, "doc_id").groupBy("band", "pair").applyInArrow(compare, "u long, v long")
+    return placed.select("doc_id", "band", "pair").join(texts, "doc_id").groupBy("band", "pair").applyInArrow(compare, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -292,15 +361,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     weights = spark.sparkContext.broadcast(damped(inverse_frequencies(docs)))
     signed = cut_lineage(_signatures(named, weights))
     # Documents of the same words are one from here on.
-    same = signed.groupBy("text_key").agg(F.min_by(F.struct("size", "bands"), "doc_id").alias("of"), F.min("doc_id").alias("doc_id"))
+    same = signed.groupBy("text_key").agg(F.min_by(F.struct("size", "weight", "samples", "bands"), "doc_id").alias("of"), F.min("doc_id").alias("doc_id"))
     texts = cut_lineage(same.select("text_key", "doc_id", "of.*"))
     members = texts.select(F.explode("bands").alias("band"), "doc_id", "size")
     crowded = members.groupBy("band").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
     members = cut_lineage(members.join(crowded.select("band", "least"), "band"))
     stars = members.where("doc_id > least").select(F.col("doc_id").alias("u"), F.col("least").alias("v")).distinct()
-    edges = cut_lineage(_verified(cut_lineage(stars), docs, weights, similarity))
+    edges = cut_lineage(_verified(cut_lineage(_plausible_pairs(stars, texts, similarity)), docs, weights, similarity))
     # The least document of a band has met all others.
-    rest = cut_lineage(_open_bands(members.where("doc_id > least"), connected_components(edges)))
+    rest = cut_lineage(_open_bands(members.where("doc_id > least").drop("least"), connected_components(edges)))
+    rest = cut_lineage(_in_question(rest, texts, similarity))
     edges = edges.unionByName(cut_lineage(_linked_in_blocks(rest, docs, weights, similarity)))
     components = connected_components(edges)
     same_words = signed.select("doc_id", "text_key").join(texts.select("text_key", F.col("doc_id").alias("node")), "text_key")
@@ -311,8 +381,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     )
     labelled = docs.select(F.col("doc_id").cast("long")).join(classes, "doc_id", "left")
     labelled = labelled.withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    sizes = labelled.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return labelled.join(sizes, "class_id", "left").select(
+    sizes = labelled.groupBy("class_id").agg(F.count("*").alias("class_size")).where("class_size > 1")
+    # A class may hold a third of all rows, so its size is looked up in many tasks.
+    return lookup_join_on(labelled, sizes, ["class_id"], "left").select(
         "doc_id",
         "class_id",
         F.coalesce("class_size", F.lit(1)).alias("class_size"),

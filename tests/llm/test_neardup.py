@@ -1,6 +1,12 @@
 import random
+from itertools import combinations
 
-from aforo.llm.neardup import keep_one_of_each, near_duplicates
+import numpy as np
+
+from aforo.llm.neardup import (
+    FREQUENCY_CELLS, SIMILARITY, WordNumbers, _mixed, damped, inverse_frequencies, keep_one_of_each, near_duplicates, plausible,
+    shingles, weighted_jaccard, weighted_samples, word_numbers,
+)
 
 WORDS = [f"w{n}" for n in range(3000)]
 
@@ -60,3 +66,37 @@ def test_one_of_each_is_kept_with_all_columns(spark):
 def test_rows_without_an_id_are_classes_of_their_own(spark):
     rows = near_duplicates(docs(spark, [(1, text(6)), (2, text(6)), (None, text(6)), (None, text(6)), (None, None)])).collect()
     assert sorted(map(tuple, rows), key=str) == [(1, 1, 2, True), (2, 1, 2, False), *[(None, None, 1, True)] * 3]
+
+
+def test_classes_are_those_of_all_pairs(spark):
+    # Texts of one family share 60 to 95 percent of a passage, on both sides of the threshold.
+    rows = []
+    for family in range(12):
+        base = text(f"family {family}", 240).split()
+        for member in range(20):
+            draw, own = random.Random(f"{family} {member}"), list(base)
+            first = draw.randrange(240)
+            own[first : first + draw.randrange(4, 60)] = text(f"own {family} {member}", draw.randrange(4, 60)).split()
+            rows.append((family * 100 + member, " ".join(own)))
+    frame = docs(spark, rows)
+    idf, numbers = damped(inverse_frequencies(frame)), WordNumbers()
+    sets = {doc_id: shingles(word_numbers(own.encode(), numbers)) for doc_id, own in rows}
+    expected = {doc_id: doc_id for doc_id in sets}
+    for a, b in combinations(sets, 2):
+        if weighted_jaccard(sets[a], sets[b], idf) >= SIMILARITY and expected[a] != expected[b]:
+            least, other = sorted((expected[a], expected[b]))
+            expected = {doc_id: least if own == other else own for doc_id, own in expected.items()}
+    assert {r.doc_id: r.class_id for r in near_duplicates(frame).collect()} == expected
+    assert 20 < len(set(expected.values())) < 230
+
+
+def test_profiles_rule_out_no_similar_pair():
+    numbers, idf = WordNumbers(), np.ones(FREQUENCY_CELLS)
+    for seed in range(300):
+        one = text(f"pair {seed}")
+        pair = [shingles(word_numbers(own.encode(), numbers)) for own in (one, changed(one, *range(seed % 7, 300, 50)))]
+        weights = [np.array([own[1].sum()], dtype=float) for own in pair]
+        samples = [_mixed(weighted_samples(own[0], own[1].astype(float))).astype(np.uint8)[None] for own in pair]
+        similarity = weighted_jaccard(*pair, idf)
+        assert similarity < SIMILARITY or plausible(tuple(weights), tuple(samples), SIMILARITY)[0]
+        assert not plausible((weights[0], weights[1] * 0.79), tuple(samples), SIMILARITY)[0]
