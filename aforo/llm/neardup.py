@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from aforo.llm.bytetext import utf8_values, words
 from aforo.llm.components import connected_components
+from aforo.llm.keyfilter import rows_with_key
 from aforo.operators.joins import lookup_join_on
 from aforo.sources.storage import cut_lineage
 from aforo.sources.tables import read_table
@@ -276,9 +277,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, idf: Broadcast, similarity: flo
                 kept.append(weighted_jaccard(shingles(word_numbers(text_u, numbers)), last_set, weights) >= similarity)
             yield batch.select(["u", "v"]).filter(pa.array(kept, pa.bool_()))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     named = pairs.select(F.col("u").alias("id")).unionByName(pairs.select(F.col("v").alias("id"))).distinct()
-    texts = texts.join(named, "id", "left_semi")
+    texts = rows_with_key(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), "id", named)
     with_u = pairs.join(texts.select(F.col("id").alias("u"), F.col("text").alias("text_u")), "u")
     with_both = with_u.join(texts.select(F.col("id").alias("v"), F.col("text").alias("text_v")), "v")
     return with_both.select("u", "v", "text_u", "text_v").mapInArrow(compare, "u long, v long")
@@ -316,7 +316,9 @@ def _by_block_pairs(members: DataFrame, most: Column) -> DataFrame:
     blocks = members.groupBy("band").agg(F.ceil(most).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other), F.greatest(own, other)))
-    return members.join(blocks, "band").select(*members.columns, F.explode(pairs).alias("pair"))
+    # Few bands need several blocks, but those may hold a third of all documents.
+    placed = lookup_join_on(members, blocks.where("blocks > 1"), ["band"], "left")
+    return placed.withColumn("blocks", F.coalesce("blocks", F.lit(1))).select(*members.columns, F.explode(pairs).alias("pair"))
 
 
 def _in_question(members: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
@@ -343,7 +345,8 @@ def _linked_in_blocks(members: DataFrame, docs: DataFrame, idf: Broadcast, simil
         return pa.table({"u": pa.array([ids[a] for a, _ in links], pa.int64()), "v": pa.array([ids[b] for _, b in links], pa.int64())})
 
     placed = _by_block_pairs(members, F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("size") / BLOCK_BYTES))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropDuplicates(["doc_id"])
+    texts = rows_with_key(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", members.select("doc_id").distinct())
+    texts = texts.dropDuplicates(["doc_id"])
     return placed.select("doc_id", "band", "pair").join(texts, "doc_id").groupBy("band", "pair").applyInArrow(compare, "u long, v long")
 
 
