@@ -27,6 +27,9 @@ MISSING_FLAG = -999.0
 # Day-first files: optional minus, digits, at most one decimal comma.
 COMMA_DECIMAL = r"^-?[0-9]+(,[0-9]+)?\z"
 
+# Fielded values: a number with a decimal comma or point, in any usual way of writing.
+ANY_DECIMAL = r"^\s*[-+]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)([eE][-+]?[0-9]+)?\s*\z"
+
 # d/M/yyyy H:mm with optional :ss; day, month and hour take one or two digits.
 DAY_FIRST_TIMESTAMP = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
 
@@ -85,8 +88,12 @@ def comma_decimal_or_null(text: str | Column) -> Column:
 
 
 def decimal_or_null(text: str | Column) -> Column:
-    """Value written with a decimal comma or point (``12,5``, ``12.5``); NULL if malformed."""
-    return F.replace(col_(text), F.lit(","), F.lit(".")).try_cast("double")
+    """Value written with a decimal comma or point (``12,5``, ``12.5``); NULL if malformed.
+
+    The pattern keeps out what a cast takes for a number, such as ``12d`` or ``NaN``.
+    """
+    t = col_(text)
+    return F.when(t.rlike(ANY_DECIMAL), F.replace(t, F.lit(","), F.lit(".")).try_cast("double"))
 
 
 def day_first_timestamp_or_null(text: str | Column) -> Column:

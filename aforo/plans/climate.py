@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.functions.present import TIE_DECIMALS, rounded
@@ -110,7 +110,7 @@ EXPORT_ANOMALIES_SQL = (
     "WITH"
     + S.EXPORT_MONTHLY_CTE
     + f""",
-st AS (SELECT station_id, month, avg(monthly_value) AS m, stddev_samp(monthly_value) AS s FROM export_monthly GROUP BY 1, 2)
+st AS (SELECT station_id, month, avg(monthly_value) AS m, {S.deviation('monthly_value')} AS s FROM export_monthly GROUP BY 1, 2)
 SELECT e.station_id, e.year, e.month, {S.rounded('e.monthly_value')} AS monthly_value,
        {S.rounded('CASE WHEN st.s <> 0 THEN (e.monthly_value - st.m) / st.s END')} AS zscore
 FROM export_monthly e JOIN st USING (station_id, month)"""
@@ -128,7 +128,7 @@ FIELDED_ANOMALIES_SQL = (
     "WITH"
     + S.FIELDED_MONTHLY_CTE
     + f""",
-st AS (SELECT station_code, month, avg(monthly_value) AS m, stddev_samp(monthly_value) AS s FROM fielded_monthly GROUP BY 1, 2)
+st AS (SELECT station_code, month, avg(monthly_value) AS m, {S.deviation('monthly_value')} AS s FROM fielded_monthly GROUP BY 1, 2)
 SELECT f.station_code, f.year, f.month, {S.rounded('f.monthly_value')} AS monthly_value,
        {S.rounded('CASE WHEN st.s <> 0 THEN (f.monthly_value - st.m) / st.s END')} AS zscore
 FROM fielded_monthly f JOIN st USING (station_code, month)"""
@@ -148,7 +148,7 @@ MONTHLY_LINES_ANOMALIES_SQL = (
     + f""",
 v AS (SELECT station_id, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, value
       FROM monthly_values WHERE value IS NOT NULL),
-st AS (SELECT station_id, month, avg(value) AS m, stddev_samp(value) AS s FROM v GROUP BY 1, 2)
+st AS (SELECT station_id, month, avg(value) AS m, {S.deviation('value')} AS s FROM v GROUP BY 1, 2)
 SELECT v.station_id, v.year, v.month, {S.rounded('v.value')} AS monthly_value,
        {S.rounded('CASE WHEN st.s <> 0 THEN (v.value - st.m) / st.s END')} AS zscore
 FROM v JOIN st USING (station_id, month)"""
@@ -179,7 +179,7 @@ feed AS (
   SELECT station_id, year, month, monthly_value, false AS imputed FROM export_monthly
   UNION ALL SELECT station_id, year, month, monthly_value, true FROM appended
 ),
-st AS (SELECT station_id, month, avg(monthly_value) AS m, stddev_samp(monthly_value) AS s FROM feed GROUP BY 1, 2)
+st AS (SELECT station_id, month, avg(monthly_value) AS m, {S.deviation('monthly_value')} AS s FROM feed GROUP BY 1, 2)
 SELECT f.station_id, f.year, f.month, {S.rounded('f.monthly_value')} AS monthly_value, f.imputed,
        {S.rounded('CASE WHEN st.s <> 0 THEN (f.monthly_value - st.m) / st.s END')} AS zscore
 FROM feed f JOIN st USING (station_id, month)"""
@@ -229,7 +229,7 @@ feed AS (
   FROM present p LEFT JOIN clim c USING (station_code, month)
 ),
 kept AS (SELECT * FROM feed WHERE monthly_value IS NOT NULL),
-st AS (SELECT station_code, month, avg(monthly_value) AS m, stddev_samp(monthly_value) AS s FROM kept GROUP BY 1, 2)
+st AS (SELECT station_code, month, avg(monthly_value) AS m, {S.deviation('monthly_value')} AS s FROM kept GROUP BY 1, 2)
 SELECT k.station_code, k.year, k.month, {S.rounded('k.monthly_value')} AS monthly_value, k.imputed,
        {S.rounded('CASE WHEN st.s <> 0 THEN (k.monthly_value - st.m) / st.s END')} AS zscore
 FROM kept k JOIN st USING (station_code, month)"""
@@ -283,10 +283,15 @@ SELECT station_code, 'high', CAST(hi AS INTEGER), year, month, {S.rounded('zscor
 )
 
 
+def in_drought() -> Column:
+    """A score below -1; one that is -1 but for rounding is not."""
+    return F.round("zscore", TIE_DECIMALS) < -1
+
+
 def drought_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive months with anomaly below -1 per raw daily gauge."""
     z = raw_daily_zscores(LandedTables(spark, folder))
-    return rounded(runs_where(z, CODE, F.col("zscore") < -1, "zscore"))
+    return rounded(runs_where(z, CODE, in_drought(), "zscore"))
 
 
 DROUGHT_RUNS_SQL = (
@@ -296,7 +301,7 @@ DROUGHT_RUNS_SQL = (
 d AS (
   SELECT station_code, year * 12 + month - 1 AS idx, zscore,
          year * 12 + month - 1 - row_number() OVER (PARTITION BY station_code ORDER BY year, month) AS grp
-  FROM raw_z WHERE zscore < -1
+  FROM raw_z WHERE round(zscore, 9) < -1
 )
 SELECT station_code,
        CAST((min(idx) // 12) * 100 + min(idx) % 12 + 1 AS INTEGER) AS start_period,
@@ -313,7 +318,7 @@ def drought_extent(spark: SparkSession, folder: str) -> DataFrame:
         z.groupBy("year", "month")
         .agg(
             F.count("zscore").alias("n_scored"),
-            F.count(F.when(F.col("zscore") < -1, 1)).alias("n_drought"),
+            F.count(F.when(in_drought(), 1)).alias("n_drought"),
         )
         .filter(F.col("n_scored") > 0)
         .withColumn("share", F.col("n_drought") / F.col("n_scored"))
@@ -325,8 +330,8 @@ DROUGHT_EXTENT_SQL = (
     "WITH"
     + S.RAW_DAILY_ZSCORES_CTE
     + f"""
-SELECT year, month, count(zscore) AS n_scored, count(CASE WHEN zscore < -1 THEN 1 END) AS n_drought,
-       {S.rounded('count(CASE WHEN zscore < -1 THEN 1 END) / count(zscore)')} AS share
+SELECT year, month, count(zscore) AS n_scored, count(CASE WHEN round(zscore, 9) < -1 THEN 1 END) AS n_drought,
+       {S.rounded('count(CASE WHEN round(zscore, 9) < -1 THEN 1 END) / count(zscore)')} AS share
 FROM raw_z GROUP BY 1, 2 HAVING count(zscore) > 0"""
 )
 

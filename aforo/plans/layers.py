@@ -1,6 +1,6 @@
 """The bronze -> silver -> gold build.
 
-* bronze: the raw line feeds landed unchanged;
+* bronze: feeds, registry and gap lists landed unchanged;
 * silver ``flow_monthly``: one row per gauge and month from the four feeds,
   with the fill rules applied in load order;
 * gold ``flow_monthly_anomalies``: the standardized anomaly of every valued
@@ -8,7 +8,7 @@
 
 Both silver and gold are stored in long form (station_id, year, month, ...):
 with thousands of gauges a column per gauge is not workable. Publishing a
-wide table for a short list of gauges is :func:`aforo.operators.reshape.pivot_series`.
+wide table for a short list of gauges is :func:`publish_wide`.
 
 Load order. Feeds write the monthly table in ``load_order``. A month row
 exists once any feed has written it, even with an empty value. A listed
@@ -19,19 +19,21 @@ gauge's own; feeds with equal load order all write before their patches run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.operators.anomaly import seasonal_zscore
 from aforo.operators.constraints import check_primary_key, require_empty, row_violations
 from aforo.operators.gapfill import patch_listed_gaps
-from aforo.operators.reshape import pivot_series
 from aforo.plans.climate import raw_daily_filled
 from aforo.plans.feeds import export_feed, fielded_daily_monthly, monthly_lines_feed
 from aforo.plans.quality import daily_line_problems
-from aforo.sources.landing import landing_rows, read_delimited, read_raw_lines
+from aforo.sources.landing import landing_rows
 from aforo.sources.storage import Warehouse, cut_lineage, new_work_dir
 from aforo.sources.tables import (
+    ALL_TABLES,
     FILL_BLANK_MONTHS,
     FILL_PATCH_LISTED,
     LAYOUT_DAILY_FIELDED,
@@ -40,11 +42,13 @@ from aforo.sources.tables import (
     LAYOUT_MONTHLY_RAW,
     LandedTables,
 )
+from aforo.sources.versions import VersionedTable
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 LAYERS = (BRONZE, SILVER, GOLD)
 SILVER_TABLE = "flow_monthly"
 GOLD_TABLE = "flow_monthly_anomalies"
+WIDE_TABLE = "published_gauges"
 KEY = ["station_id", "year", "month"]
 
 # Fill rules whose listed 'patch' months are patched after the gauge's feed is written.
@@ -81,26 +85,22 @@ def land_bronze(t: LandedTables, warehouse: Warehouse) -> DataFrame:
     return landing_rows(warehouse.read(BRONZE, "daily_lines"), warehouse.read(BRONZE, "monthly_lines"))
 
 
-def land_files(spark: SparkSession, feeds: list[tuple[str, str, str, list[str] | None]], warehouse: Warehouse) -> list[str]:
-    """Land raw feed files into bronze tables, in the order given.
+class StoredTables(LandedTables):
+    """The input tables as stored in the bronze layer, so that later layers need nothing else."""
 
-    ``feeds`` holds (table, path, kind, columns): kind ``lines`` lands every
-    line of every file under ``path`` (source_file, line_no, raw_line); kind
-    ``delimited`` lands a ';'-separated Latin-1 file as the named text columns.
-    Each table is replaced in full. A feed that fails to read stops the load,
-    and the feeds after it are left untouched. Returns the tables landed.
-    """
-    landed = []
-    for table, path, kind, columns in feeds:
-        if kind == "lines":
-            df = read_raw_lines(spark, path)
-        elif kind == "delimited":
-            df = read_delimited(spark, path, columns or [])
-        else:
-            raise ValueError(f"unknown feed kind {kind!r} for {table}")
-        warehouse.write(df, BRONZE, table)
-        landed.append(table)
-    return landed
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, f"{warehouse.root}/{BRONZE}")
+        self.warehouse = warehouse
+
+    def read(self, name: str) -> DataFrame:
+        return self.warehouse.read(BRONZE, name)
+
+
+def land_all(t: LandedTables, warehouse: Warehouse) -> StoredTables:
+    """Store every feed, the registry and the gap lists as delivered, in order, each replaced in full."""
+    for name in ALL_TABLES:
+        warehouse.write(t.read(name), BRONZE, name)
+    return StoredTables(warehouse)
 
 
 def bronze_landing_load(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -144,15 +144,18 @@ def feed_rows(t: LandedTables) -> DataFrame:
     return rows.join(orders, "station_id", "inner")
 
 
-def apply_listed_patches(rows: DataFrame, registry: DataFrame, gaps: DataFrame) -> DataFrame:
-    """Patch listed empty cells of gauges with a patching fill rule, in load order.
+def apply_listed_patches(
+    rows: DataFrame, registry: DataFrame, gaps: DataFrame, rules: Sequence[str] | None = PATCHING_RULES
+) -> DataFrame:
+    """Patch listed empty cells of gauges with a fill rule of ``rules`` (any gauge, if None), in load order.
 
     A period exists for gauge g when some feed row of that month has a load
     order not later than g's. The set of periods is bounded by the calendar
     (at most twelve per year of record), whatever the number of gauges, so it
     is broadcast to the patch step.
     """
-    patchers = registry.filter(F.col("fill_rule").isin(*PATCHING_RULES)).select("station_id", "load_order")
+    patching = F.lit(True) if rules is None else F.col("fill_rule").isin(*rules)
+    patchers = registry.filter(patching).select("station_id", "load_order")
     listed = gaps.filter(F.col("action") == "patch").select("station_id", "year", "month").join(
         patchers.select("station_id"), "station_id", "left_semi"
     )
@@ -173,7 +176,7 @@ def apply_listed_patches(rows: DataFrame, registry: DataFrame, gaps: DataFrame)
     return others.unionByName(patched)
 
 
-def build_silver(t: LandedTables) -> DataFrame:
+def build_silver(t: LandedTables, rules: Sequence[str] | None = PATCHING_RULES) -> DataFrame:
     """The monthly table in long form: station_id, year, month, monthly_value, imputed.
 
     The feeds are read, parsed and averaged once; their monthly rows (one per
@@ -186,13 +189,13 @@ def build_silver(t: LandedTables) -> DataFrame:
     """
     rows = cut_lineage(feed_rows(t))
     check_primary_key(rows, KEY, "monthly table")
-    silver = cut_lineage(apply_listed_patches(rows, t.gauge_stations, t.gap_periods))
+    silver = cut_lineage(apply_listed_patches(rows, t.gauge_stations, t.gap_periods, rules))
     require_empty(row_violations(silver, not_null=KEY), "monthly table row checks")
     return silver
 
 
-def store_silver(t: LandedTables, warehouse: Warehouse) -> DataFrame:
-    silver = build_silver(t)
+def store_silver(t: LandedTables, warehouse: Warehouse, rules: Sequence[str] | None = PATCHING_RULES) -> DataFrame:
+    silver = build_silver(t, rules)
     return warehouse.write(silver, SILVER, SILVER_TABLE)
 
 
@@ -213,11 +216,18 @@ def listed_gap_patch(spark: SparkSession, folder: str) -> DataFrame:
 def single_gap_patch(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly rows of fielded-feed gauges with the patch-listed rule after filling
     their listed months with the mean of that calendar month, where the month
-    row exists (a patch list of one month is the single-gap case)."""
+    row exists (a patch list of one month is the single-gap case).
+
+    The monthly table is stored without patches first; the patched months are then
+    written to it by key, which touches only their years."""
     t = LandedTables(spark, folder)
-    rows = feed_rows(t)
-    reg = t.gauge_stations.filter(F.col("fill_rule") == FILL_PATCH_LISTED)
-    return apply_listed_patches(rows, reg, t.gap_periods).join(reg.select("station_id"), "station_id", "left_semi")
+    rows = cut_lineage(feed_rows(t))
+    reg = t.gauge_stations.filter((F.col("fill_rule") == FILL_PATCH_LISTED) & (F.col("layout") == LAYOUT_DAILY_FIELDED))
+    table = VersionedTable(spark, f"{new_work_dir(spark, SILVER)}/{SILVER_TABLE}", KEY, ["year"])
+    stored = table.replace(rows.drop("load_order"))
+    patched = apply_listed_patches(rows, reg, t.gap_periods).join(reg.select("station_id"), "station_id", "left_semi")
+    changed = cut_lineage(patched.filter("imputed").join(stored.filter("imputed").select(*KEY), KEY, "left_anti"))
+    return table.upsert(changed, ["monthly_value", "imputed"]).join(reg.select("station_id"), "station_id", "left_semi")
 
 
 # ---------------------------------------------------------------- gold
@@ -235,6 +245,7 @@ def build_gold(silver: DataFrame) -> DataFrame:
 def store_gold(warehouse: Warehouse) -> DataFrame:
     gold = build_gold(warehouse.read(SILVER, SILVER_TABLE))
     check_primary_key(gold, KEY, "anomaly table")
+    require_empty(row_violations(gold, not_null=KEY), "anomaly table row checks")
     return warehouse.write(gold, GOLD, GOLD_TABLE)
 
 
@@ -246,7 +257,7 @@ def gold_anomaly_build(spark: SparkSession, folder: str, warehouse: str | None =
 
 
 def run_all_layers(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Create layers, land the raw feeds, build and store silver and gold.
+    """Create layers, land all feeds, build and store silver and gold from what was landed.
 
     Keys are checked before each write; every table is replaced in full, so
     running it again over the same input gives the same tables. Malformed daily
@@ -256,42 +267,53 @@ def run_all_layers(spark: SparkSession, folder: str, warehouse: str | None = Non
     t = LandedTables(spark, folder)
     require_empty(daily_line_problems(t.daily_lines), "malformed raw daily lines")
     create_layers(spark, wh)
-    land_bronze(t, wh)
-    store_silver(t, wh)
+    store_silver(land_all(t, wh), wh)
     gold = store_gold(wh)
-    for layer, table in ((BRONZE, "daily_lines"), (BRONZE, "monthly_lines"), (SILVER, SILVER_TABLE), (GOLD, GOLD_TABLE)):
+    for layer, table in (*((BRONZE, name) for name in ALL_TABLES), (SILVER, SILVER_TABLE), (GOLD, GOLD_TABLE)):
         register_table(spark, wh, layer, table)
     return gold
 
 
+def warehouse_from_landing(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Land all tables, then build every gauge's monthly values and anomalies from stored tables alone.
+
+    Unlike :func:`run_all_layers`, listed patches apply to every gauge, whatever its fill rule. Returns station_id, year,
+    month, monthly_value, imputed and zscore; empty monthly values stay, without a score.
+    """
+    wh = _warehouse(spark, warehouse)
+    silver = store_silver(land_all(LandedTables(spark, folder), wh), wh, rules=None)
+    scores = store_gold(wh).select(*KEY, F.col("anomaly").alias("zscore"))
+    return silver.join(scores, KEY, "left").select(*KEY, "monthly_value", "imputed", "zscore")
+
+
 # ---------------------------------------------------------------- wide publication
 
-# The long-running reference gauges, published side by side by default.
-REFERENCE_GAUGES = (1, 2, 3)
+# Codes of the gauges that are published side by side by default: one of each feed.
+PUBLISHED_GAUGES = ("15017010", "15023040", "15031120", "21000004")
 
 
-def publish_wide(gold: DataFrame, silver: DataFrame, stations) -> DataFrame:
-    """Wide monthly table for a named list of gauges: year, month and, per gauge,
-    ``monthly_<id>`` (silver value) and ``anomaly_<id>`` (gold score).
+def publish_wide(gold: DataFrame, silver: DataFrame, registry: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """Monthly values and anomalies of a named list of gauges side by side.
 
-    One row per month in which any listed gauge has a silver row; a month with
-    only empty cells stays, with NULL scores. The pivots are given the gauge
-    list, so no job runs to discover it.
+    Returns year, month and, for the gauge at place N of ``codes``, gN_value and gN_anomaly. There is a row for each
+    month in which any of them has a value. A code that isn't registered keeps its columns, all null.
     """
-    ids = [int(s) for s in stations]
-    values = pivot_series(silver.filter(F.col("station_id").isin(ids)), "station_id", ids, "monthly_value")
-    scores = pivot_series(gold.filter(F.col("station_id").isin(ids)), "station_id", ids, "anomaly")
-    values = values.select("year", "month", *[F.col(f"`{i}`").alias(f"monthly_{i}") for i in ids])
-    scores = scores.select("year", "month", *[F.col(f"`{i}`").alias(f"anomaly_{i}") for i in ids])
-    return values.join(scores, ["year", "month"], "left").select(
-        "year", "month", *[c for i in ids for c in (f"monthly_{i}", f"anomaly_{i}")]
+    names = {code: f"g{place}" for place, code in enumerate(codes, 1)}
+    listed = registry.filter(F.col("station_code").isin(*codes)).select("station_id", "station_code")
+    cells = silver.filter("monthly_value IS NOT NULL").join(F.broadcast(listed), "station_id")
+    cells = cells.select(*KEY, "station_code", "monthly_value").join(gold.select(*KEY, "anomaly"), KEY, "left")
+    wide = cells.groupBy("year", "month").pivot("station_code", list(codes))
+    wide = wide.agg(F.max("monthly_value").alias("value"), F.max("anomaly").alias("anomaly"))
+    return wide.select(
+        "year", "month", *[F.col(f"{code}_{kind}").alias(f"{name}_{kind}") for code, name in names.items() for kind in ("value", "anomaly")]
     )
 
 
-def gold_wide_publication(spark: SparkSession, folder: str, warehouse: str | None = None, stations=REFERENCE_GAUGES) -> DataFrame:
-    """Build the layers and publish monthly values and anomalies of the listed
-    gauges (by default the reference gauges) side by side, one row per month."""
-    wh = _warehouse(spark, warehouse)
-    store_silver(LandedTables(spark, folder), wh)
-    gold = store_gold(wh)
-    return publish_wide(gold, wh.read(SILVER, SILVER_TABLE), stations)
+def gold_wide_publication(
+    spark: SparkSession, folder: str, warehouse: str | None = None, codes: Sequence[str] = PUBLISHED_GAUGES
+) -> DataFrame:
+    """Build the layers and store monthly values and anomalies of the listed gauges side by side, one row per month."""
+    wh, t = _warehouse(spark, warehouse), LandedTables(spark, folder)
+    silver = store_silver(t, wh, rules=None)
+    wide = cut_lineage(publish_wide(store_gold(wh), silver, t.gauge_stations, codes))
+    return VersionedTable(spark, wh.path(GOLD, WIDE_TABLE), ["year", "month"]).replace(wide)

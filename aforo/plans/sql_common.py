@@ -6,6 +6,14 @@ its code; the test suite runs it in DuckDB over the same Parquet tables
 fragments restate the parsing rules independently of the Spark expressions.
 """
 
+
+def deviation(expr: str) -> str:
+    """The sample standard deviation, null where all values are equal but for rounding."""
+    return (
+        f"CASE WHEN max({expr}) - min({expr}) > 1e-9 * greatest(abs(max({expr})), abs(min({expr}))) THEN stddev_samp({expr}) END"
+    )
+
+
 # Typed readings of raw daily data lines (field 1 code, field 3 day-first
 # timestamp, field 4 decimal-comma value, empty -> NULL).
 RAW_DAILY_READINGS_CTE = """
@@ -27,9 +35,9 @@ raw_monthly AS (
 )"""
 
 # Z-scores of raw daily monthly means against calendar-month statistics.
-RAW_DAILY_ZSCORES_CTE = RAW_DAILY_MONTHLY_CTE + """,
+RAW_DAILY_ZSCORES_CTE = RAW_DAILY_MONTHLY_CTE + f""",
 raw_stats AS (
-  SELECT station_code, month, avg(monthly_value) AS m, stddev_samp(monthly_value) AS s
+  SELECT station_code, month, avg(monthly_value) AS m, {deviation('monthly_value')} AS s
   FROM raw_monthly GROUP BY 1, 2
 ),
 raw_z AS (

@@ -53,29 +53,29 @@ class LandedTables:
         self.spark = spark
         self.folder = folder
 
-    def _read(self, name: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
     @property
     def gauge_stations(self) -> DataFrame:
-        return self._read(GAUGE_STATIONS)
+        return self.read(GAUGE_STATIONS)
 
     @property
     def hydro_export(self) -> DataFrame:
-        return self._read(HYDRO_EXPORT)
+        return self.read(HYDRO_EXPORT)
 
     @property
     def daily_lines(self) -> DataFrame:
-        return self._read(DAILY_LINES)
+        return self.read(DAILY_LINES)
 
     @property
     def daily_readings(self) -> DataFrame:
-        return self._read(DAILY_READINGS)
+        return self.read(DAILY_READINGS)
 
     @property
     def monthly_lines(self) -> DataFrame:
-        return self._read(MONTHLY_LINES)
+        return self.read(MONTHLY_LINES)
 
     @property
     def gap_periods(self) -> DataFrame:
-        return self._read(GAP_PERIODS)
+        return self.read(GAP_PERIODS)

@@ -2,6 +2,7 @@ import pytest
 
 from aforo.operators.constraints import ConstraintViolation
 from aforo.plans import layers
+from aforo.sources.tables import LandedTables
 from tests.worked_example import EXPECTED_GOLD, EXPECTED_IMPUTED, EXPECTED_SILVER, write_worked_example
 
 
@@ -84,14 +85,34 @@ def test_full_build_runs_on_landed_tables(spark, sf_mid, scratch_dir):
     assert gold.count() == silver.filter("monthly_value IS NOT NULL").count()
 
 
+def test_silver_and_gold_need_only_what_was_landed(spark, example, monkeypatch, scratch_dir):
+    warehouse = layers.Warehouse(spark, scratch_dir)
+    stored = layers.land_all(LandedTables(spark, example), warehouse)
+    monkeypatch.delattr(LandedTables, "read")
+    silver = as_dict(layers.store_silver(stored, warehouse).collect(), "monthly_value")
+    assert {sid: set(years) for sid, years in silver.items()} == {sid: set(years) for sid, years in EXPECTED_SILVER.items()}
+
+
+def test_warehouse_holds_values_and_scores_of_the_worked_example(spark, example, scratch_dir):
+    for _ in range(2):
+        rows = layers.warehouse_from_landing(spark, example, warehouse=scratch_dir).collect()
+        assert as_dict(rows, "monthly_value").keys() == EXPECTED_SILVER.keys()
+        scores = {sid: {y: v for y, v in years.items() if y in EXPECTED_GOLD.get(sid, {})} for sid, years in as_dict(rows, "zscore").items()}
+        for sid, years in EXPECTED_GOLD.items():
+            assert scores[sid] == {y: v if v is None else pytest.approx(v, abs=1e-9) for y, v in years.items()}
+
+
 def test_wide_publication_matches_long_tables(spark, example, scratch_dir):
-    wide = layers.gold_wide_publication(spark, example, warehouse=scratch_dir, stations=[1, 3, 6]).collect()
-    by_year = {r.year: r for r in wide}
-    assert set(by_year) == {2000, 2001, 2002, 2003, 2005}
-    assert by_year[2002].monthly_3 == pytest.approx(200.0)
-    assert by_year[2002].anomaly_1 == pytest.approx(0.0, abs=1e-9)
-    assert by_year[2005].monthly_6 is None and by_year[2005].anomaly_6 is None
-    assert by_year[2003].monthly_1 is None
+    codes = {r.station_id: r.station_code for r in LandedTables(spark, example).gauge_stations.collect()}
+    wide = layers.gold_wide_publication(spark, example, warehouse=scratch_dir, codes=[codes[1], codes[3], codes[6], "none"]).collect()
+    for place, sid in enumerate((1, 3, 6), 1):
+        assert {r.year: r[f"g{place}_value"] for r in wide if r[f"g{place}_value"] is not None} == {
+            y: pytest.approx(v) for y, v in EXPECTED_SILVER[sid].items() if v is not None
+        }
+        for r in wide:
+            expected = EXPECTED_GOLD[sid].get(r.year)
+            assert r[f"g{place}_anomaly"] == (expected if expected is None else pytest.approx(expected, abs=1e-9))
+    assert {r.g4_value for r in wide} == {r.g4_anomaly for r in wide} == {None}
 
 
 @pytest.mark.parametrize("job, rule", [(layers.single_gap_patch, "patch_listed"), (layers.listed_gap_patch, "blank_months")])
