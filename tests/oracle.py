@@ -27,7 +27,8 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    # Lists may hold nulls, which don't compare.
+    return tuple((v is None, str(type(v)), repr(v) if isinstance(v, list) else v if v is not None else 0) for v in row)
 
 
 def assert_same_rows(df, folder: str, sql: str, tol: float = 1e-6):
