@@ -154,7 +154,11 @@ def mix_sources(
 
 
 def take_mix(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: float = 1.5, most: int = 2) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, all columns, with copies: how often each is to be read."""
+    """The rows of ``docs`` that the mix takes, all columns, with copies: how often each is to be read.
+
+    A column of that name that ``docs`` has is replaced.
+    """
+    docs = docs.drop("copies")
     shares = source_shares(_sized(docs), weights, share, most)
     held = docs.select(F.struct("*").alias("doc"), _source_key(F.col("source")).alias("source_key"))
     taken = held.join(shares, "source_key").withColumn("copies", _copies(_place(F.col("doc.doc_id"))))

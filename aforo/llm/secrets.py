@@ -3,7 +3,7 @@
 Named secrets, access key ids and long hexadecimal keys are reported wherever
 they stand. A user name, a bare 40-character key or an endpoint is harmless by
 itself; it is reported when the parts that complete it stand within ``REACH``
-characters in the same document. That interval join is a range frame over the
+characters in the same document. That interval join is made of running extremes over the
 parts of a document in text order, so crowded documents make no pairs.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from aforo.sources.storage import cut_lineage
 from aforo.sources.tables import read_table
 
-# Characters between the starts of parts that can belong together.
+# Characters between the end of a part and the start of the next that can belong together.
 REACH = 300
 REDACTED = "[secret]"
 
@@ -112,11 +112,14 @@ def link_parts(parts: DataFrame) -> DataFrame:
         .select("row", "rank", _of_parts("kind").alias("kind"), _of_parts("role").alias("role"),
                 _of_parts("weak").alias("weak"), "start", "stop")
     )
-    near = Window.partitionBy("row").orderBy("start").rangeBetween(-REACH, REACH)
     earlier = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("rank")).rowsBetween(Window.unboundedPreceding, -1)
 
     def beside(role: str) -> Column:
-        return F.max(F.col("role") == role).over(near)
+        own = F.col("role") == role
+        before = F.max(F.when(own, F.col("stop"))).over(earlier) >= F.col("start") - REACH
+        after = F.min(F.when(own, F.col("start"))).over(later) <= F.col("stop") + REACH
+        return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
 
     complete = (
         F.when(F.col("role") == "identifier", beside("secret"))

@@ -46,10 +46,10 @@ def resolve_revisits(headers: DataFrame, min_payload: int = 0) -> DataFrame:
     ``headers`` has page_id, uri, payload_digest and payload_bytes. Of records
     with equal digests and at least ``min_payload`` bytes, the smallest page_id
     is the original. Returns one row (page_id, payload_digest, original_id,
-    original_uri) for each record that repeats it.
+    original_uri) for each record that repeats it. Records without a page_id neither repeat others nor are repeated.
     """
     originals = (
-        headers.where(F.col("payload_bytes") >= min_payload)
+        headers.where((F.col("payload_bytes") >= min_payload) & F.col("page_id").isNotNull())
         .groupBy("payload_digest")
         .agg(F.min(F.struct("page_id", "uri")).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
@@ -63,6 +63,8 @@ def resolve_revisits(headers: DataFrame, min_payload: int = 0) -> DataFrame:
             F.col("original.page_id").alias("original_id"),
             F.col("original.uri").alias("original_uri"),
         )
+        # Dealt anew, so that the join may split a payload that a large share of all pages have.
+        .repartition("page_id", "payload_digest")
         .distinct()
     )
 
@@ -76,12 +78,12 @@ def write_archives(
 ) -> None:
     """Write a WARC record for each row (page_id, url, html) of ``pages`` to files in ``path``.
 
-    A null html is an empty payload. A null url becomes the record's own id, and
+    A null html is an empty payload, and a row without a page_id is a response with an empty id. A null url becomes the record's own id, and
     control characters and spaces in a url are escaped. Without rows, the folder holds no record.
     """
     fetched = fetched or datetime.now(timezone.utc)
     date = F.lit(fetched.strftime("%Y-%m-%dT%H:%M:%SZ"))
-    record_id = F.concat(F.lit(f"<{RECORD_ID}"), F.col("page_id").cast("string"), F.lit(">"))
+    record_id = F.concat(F.lit(f"<{RECORD_ID}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))
     payload = F.coalesce("html", F.lit(""))
     uri = F.coalesce(F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"), F.translate(record_id, "<>", ""))
     records = pages.select(
@@ -194,7 +196,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     write_archives(read_table(spark, folder, "pages"), path)
 
     def page(column: str) -> Column:
-        return F.substring_index(column, ":", -1).cast("long")
+        return F.substring_index(column, ":", -1).try_cast("long")
 
     return read_archives(spark, path).select(
         page("record_id").alias("page_id"),

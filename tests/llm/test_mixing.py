@@ -50,3 +50,10 @@ def test_sources_meet_their_targets(spark):
 
 def test_no_documents(spark):
     assert mix_sources(docs(spark).limit(0)).count() == 0
+
+
+def test_an_earlier_count_of_copies_is_replaced(spark):
+    docs = spark.createDataFrame([(n, "a b c", "s", -1) for n in range(10)], "doc_id long, text string, source string, copies int")
+    taken = take_mix(docs)
+    assert taken.columns == ["doc_id", "text", "source", "copies"]
+    assert {r.copies for r in taken.collect()} <= {1, 2}

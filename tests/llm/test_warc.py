@@ -40,3 +40,9 @@ def test_small_payloads_are_stored_each_time(spark, scratch_dir):
 def test_no_pages_make_no_records(spark, scratch_dir):
     write_archives(pages(spark, []), f"{scratch_dir}/warc")
     assert read_archives(spark, f"{scratch_dir}/warc").count() == 0
+
+
+def test_pages_without_an_id_are_responses(spark, scratch_dir):
+    write_archives(pages(spark, [(None, None, "same"), (None, "http://a.example/", "same"), (7, None, "same"), (8, None, "same")]), f"{scratch_dir}/warc")
+    got = sorted((r.record_id, r.record_type, r.refers_to or "") for r in read_archives(spark, f"{scratch_dir}/warc").collect())
+    assert got == [("urn:page:", "response", "")] * 2 + [("urn:page:7", "response", ""), ("urn:page:8", "revisit", "urn:page:7")]
