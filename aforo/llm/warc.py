@@ -78,8 +78,9 @@ def write_archives(
 ) -> None:
     """Write a WARC record for each row (page_id, url, html) of ``pages`` to files in ``path``.
 
-    A null html is an empty payload, and a row without a page_id is a response with an empty id. A null url becomes the record's own id, and
-    control characters and spaces in a url are escaped. Without rows, the folder holds no record.
+    A null html is an empty payload, and a row without a page_id is a response with
+    an empty id. A null url becomes the record's own id, and control characters and
+    spaces in a url are escaped. Without rows, the folder holds no record.
     """
     fetched = fetched or datetime.now(timezone.utc)
     date = F.lit(fetched.strftime("%Y-%m-%dT%H:%M:%SZ"))
