@@ -1,15 +1,17 @@
 """Score texts with a log-bilinear language model trained by noise-contrastive estimation.
 
-Words fall into ``CLASSES`` classes by their last two bytes, which in most
-languages carry inflection and tell languages apart. The model predicts the
-class of a word from the classes of the two before it; within a class, a word
-has its smoothed share of the class's occurrences. Both parts are normalised,
-so a text has a probability.
-
-One pass over the training texts counts words and class triples. The triples
-are at most ``CLASSES`` cubed, whatever the input, and the model is trained on
-their counts. Scoring looks up frequent words in a broadcast table of
-``FREQUENT`` words; the other words are joined with the full counts.
+The model predicts each word from vectors of the two before it. Words that are
+common enough have vectors of their own; how many these are grows with the
+corpus. The rest share ``ENDINGS`` vectors by their last two bytes, which in most
+languages carry inflection; there, a word has its smoothed share of the
+occurrences. Words are dealt into classes of equal size. The model predicts the
+class, then the word within it, and both parts are normalised, so a text has a
+probability at a cost that grows with the square root of the vocabulary.
+
+One pass over the training texts counts all words. In a second, each task learns
+from its texts by matrix products in numpy, and the tasks' models are averaged.
+Scoring looks up frequent words in a broadcast table; the other words are joined
+with the full counts.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,27 +31,21 @@ from aforo.llm.bytetext import utf8_values
 from aforo.sources.storage import cut_lineage
 from aforo.sources.tables import read_table
 
-CLASSES = 128
-FREQUENT = 300_000
-DIMENSIONS = 32
+# A word has a vector if it makes up N**(2/3) / VECTORS of N tokens, so at most VECTORS * N**(1/3) words have one.
+VECTORS = 256
+# Counts are broadcast for words that make up one token in FREQUENT, so for that many words at most.
+FREQUENT = 2_000_000
+ENDINGS = 127
+DIMENSIONS = 24
 NOISE = 10
-STEPS = 150
+RATE = 0.1
+# Tokens from which one step of training learns, and those that a task should learn from at least.
+STEP, TASK_TOKENS = 8_192, 2_000_000
 SMOOTHING = 0.1
 # Distinct words that a task holds before it hands on their counts.
 HELD_WORDS = 1_000_000
 # The token that ends a text; no word is empty.
 END = b""
-COUNTS_SCHEMA = "token binary, cell int, n long"
-
-
-class WordClasses(dict):
-    """The class of each word, worked out when first asked for. Only the end is in class 0."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > HELD_WORDS:
-            self.clear()
-        self[word] = found = 1 + zlib.crc32(word[-2:]) % (CLASSES - 1) if word else 0
-        return found
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -56,104 +53,218 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def contexts(classes: np.ndarray) -> np.ndarray:
-    """For each token of a stream of texts, the number of the class pair before it; an end stands before each text."""
-    before = np.append(0, classes[:-1])
-    earlier = np.where(before == 0, 0, np.append(0, before[:-1]))
-    return earlier * CLASSES + before
+def ending(word: bytes) -> int:
+    """The unit, from 1, that a word without a vector of its own belongs to."""
+    return 1 + zlib.crc32(word[-2:]) % ENDINGS if word else 0
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    classes = WordClasses()
-    triples = np.zeros(CLASSES**3, dtype=np.int64)
     counts: Counter[bytes] = Counter()
 
-    def rows(words, cells, n) -> pa.RecordBatch:
-        columns = [pa.array(words, pa.binary()), pa.array(cells, pa.int32()), pa.array(n, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["token", "cell", "n"])
+    def rows() -> pa.RecordBatch:
+        columns = [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["token", "n"])
 
     for batch in batches:
-        stream = list(chain.from_iterable(map(tokens, utf8_values(batch.column(0)))))
-        counts.update(stream)
-        numbers = np.fromiter(map(classes.__getitem__, stream), np.int64, len(stream))
-        cells, n = np.unique(contexts(numbers) * CLASSES + numbers, return_counts=True)
-        triples[cells] += n
+        counts.update(chain.from_iterable(map(tokens, utf8_values(batch.column(0)))))
         if len(counts) > HELD_WORDS:
-            yield rows(list(counts), [classes[w] for w in counts], list(counts.values()))
+            yield rows()
             counts.clear()
-    yield rows(list(counts), [classes[w] for w in counts], list(counts.values()))
-    seen = np.flatnonzero(triples)
-    yield rows([None] * len(seen), seen, triples[seen])
+    yield rows()
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
-    """Counts over all rows of ``texts`` (text): per token with its class as cell, and per class triple (null token)."""
-    counted = texts.select("text").mapInArrow(_count_batches, COUNTS_SCHEMA)
-    return counted.groupBy("token", "cell").agg(F.sum("n").alias("n"))
+    """(token, n): how often each token occurs in all rows of ``texts`` (text)."""
+    return texts.select("text").mapInArrow(_count_batches, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
+
+
+class Vocabulary(NamedTuple):
+    """Frequent words and the units that the model predicts.
+
+    Unit 0 is the end, units 1 to ``ENDINGS`` stand for words without a vector, the others for one word each.
+    """
+
+    place: dict[bytes, int]  # of each frequent word in the next two
+    log_counts: np.ndarray
+    units: np.ndarray
+    weights: np.ndarray  # smoothed occurrences of each unit
+    log_shares: np.ndarray  # log10 of what the count of a word is divided by to get its share of its unit
 
+    def encode(self, stream: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The place (-1: not frequent) and the unit of each token."""
+        places = np.fromiter((self.place.get(word, -1) for word in stream), np.int64, len(stream))
+        units = self.units[places]
+        rare = np.flatnonzero(places < 0)
+        units[rare] = [ending(stream[at]) for at in rare]
+        return places, units
 
-def train_log_bilinear(triples: np.ndarray, seed: int = 7) -> np.ndarray:
-    """Log-probabilities (natural) of each class after each pair of classes.
 
-    ``triples[earlier, before, next]`` are counts. A class is predicted by the
-    product of its vector with the sum of both context vectors, each turned by
-    the matrix of its position. Noise-contrastive estimation tells observed
-    classes from ``NOISE`` times as many drawn by overall frequency; as there
-    are few classes, expectations over the noise are exact.
+def build_vocabulary(counts: DataFrame, total: int) -> Vocabulary:
+    """The vocabulary of ``counts`` (token, n), which add up to ``total``."""
+    own = total ** (2 / 3) / VECTORS
+    common = counts.where((F.col("n") >= min(own, total / FREQUENT)) | (F.col("token") == F.lit(END))).toArrow()
+    n = common.column("n").to_numpy()
+    # Neighbours in this order end alike and fall into one class.
+    words = sorted(zip(common.column("token").to_pylist(), n.tolist()), key=lambda row: row[0][::-1])
+    n = np.array([count for _, count in words], dtype=np.int64)
+    single = np.array([bool(word) and count >= own for word, count in words], dtype=bool)
+    units = np.array([ending(word) for word, _ in words] + [0], dtype=np.int64)
+    units[:-1][single] = ENDINGS + 1 + np.arange(single.sum())
+    weights = np.full(ENDINGS + 1 + single.sum(), SMOOTHING)
+    weights[units[:-1][single]] += n[single]
+    divisors = weights.copy()
+    last = F.when(F.length("token") > 0, 1 + F.crc32(F.substring("token", -2, 2)) % ENDINGS).otherwise(0)
+    shared = counts.where((F.col("n") < own) | (F.col("token") == F.lit(END))).groupBy(last.alias("unit"))
+    for row in shared.agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        weights[row.unit] += row.n
+        divisors[row.unit] = row.n + SMOOTHING * (row.words + 1 if row.unit else 1)
+    divisors[1 : ENDINGS + 1] = np.maximum(divisors[1 : ENDINGS + 1], SMOOTHING)
+    place = {word: at for at, (word, _) in enumerate(words)}
+    return Vocabulary(place, np.append(np.log10(n + SMOOTHING), 0.0), units, weights, np.log10(divisors))
+
+
+class LogBilinear:
+    """Predicts a unit by the product of its vector with the sum of both context vectors, each turned by the matrix of its position.
+
+    ``state`` holds all that is learned: the vectors and biases that predict
+    classes, then units; the context vectors; the two matrices.
     """
-    size = triples.shape[0]
-    observed = triples.reshape(size * size, size).astype(np.float64)
-    weight = observed.sum(axis=1, keepdims=True)
-    noise = (observed.sum(axis=0) + 1) / (observed.sum() + size)
-    seen = np.flatnonzero(weight[:, 0])
-    observed, weight = observed[seen] / max(observed.sum(), 1), weight[seen] / max(observed.sum(), 1)
-    earlier, before = seen // size, seen % size
-    draw = np.random.default_rng(seed)
-    shapes = {"word": (size, DIMENSIONS), "out": (size, DIMENSIONS), "far": (DIMENSIONS,) * 2, "near": (DIMENSIONS,) * 2}
-    model = {name: draw.normal(0, 0.3, shape) for name, shape in shapes.items()} | {"bias": np.log(noise)}
-    mean = {name: np.zeros_like(value) for name, value in model.items()}
-    spread = {name: np.zeros_like(value) for name, value in model.items()}
-    for step in range(1, STEPS + 1):
-        far, near = model["word"][earlier], model["word"][before]
-        history = far @ model["far"] + near @ model["near"]
-        odds = history @ model["out"].T + model["bias"] - np.log(NOISE * noise)
-        real = 1 / (1 + np.exp(-odds))
-        slope = observed * (1 - real) - NOISE * weight * noise * real
-        back = slope @ model["out"]
-        word = np.zeros_like(model["word"])
-        np.add.at(word, earlier, back @ model["far"].T)
-        np.add.at(word, before, back @ model["near"].T)
-        gradient = {
-            "word": word, "out": slope.T @ history, "far": far.T @ back, "near": near.T @ back, "bias": slope.sum(axis=0)
-        }
-        for name, value in gradient.items():
-            mean[name] = 0.9 * mean[name] + 0.1 * value
-            spread[name] = 0.99 * spread[name] + 0.01 * value**2
-            rate = 0.05 * min(1.0, 2 * (1 - step / (STEPS + 1)))
-            model[name] += rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(spread[name] / (1 - 0.99**step)) + 1e-9)
-    history = (model["word"] @ model["far"])[:, None] + (model["word"] @ model["near"])[None]
-    scores = history.reshape(size * size, -1) @ model["out"].T + model["bias"]
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+
+    def __init__(self, weights: np.ndarray):
+        """An untrained model, which predicts units by their ``weights`` whatever the context."""
+        self.size = size = int(np.ceil(np.sqrt(len(weights))))
+        self.classes = -(-len(weights) // size)
+        units = np.full((self.classes, size), 1e-30)
+        units.ravel()[: len(weights)] = weights
+        of_class = units.sum(axis=1, keepdims=True)
+        # Noise is drawn by frequency: a class among all, a unit within its class.
+        bias = np.log(np.concatenate([(of_class / of_class.sum()).ravel(), (units / of_class).ravel()])).astype(np.float32)
+        self.log_noise = bias + np.float32(np.log(NOISE))
+        self.context = len(bias)
+        self.matrix = self.context + units.size
+        draw = np.random.default_rng(7)
+        self.state = draw.normal(0, 0.1, (self.matrix + 2 * DIMENSIONS, DIMENSIONS + 1)).astype(np.float32)
+        self.state[: self.context, -1] = bias
+        self.state[self.matrix :, :-1] += np.tile(np.eye(DIMENSIONS, dtype=np.float32), (2, 1))
+        self.spread = np.zeros_like(self.state)
+
+    def _history(self, earlier: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        vectors = np.ascontiguousarray(self.state[self.context : self.matrix, :-1])
+        pair = np.concatenate([vectors.take(earlier, axis=0), vectors.take(before, axis=0)], axis=1)
+        return pair, np.append(pair @ self.state[self.matrix :, :-1], np.ones((len(pair), 1), np.float32), axis=1)
+
+    def _choices(self, units: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The rows of ``state`` to choose from, the tokens that choose among them, and their choice: the class, then units by class."""
+        classes, within = np.divmod(units, self.size)
+        yield slice(0, self.classes), np.arange(len(units)), classes
+        order = np.argsort(classes, kind="stable")
+        bounds = np.searchsorted(classes[order], np.arange(self.classes + 1))
+        for at in np.flatnonzero(np.diff(bounds)):
+            chosen = order[bounds[at] : bounds[at + 1]]
+            first = self.classes + at * self.size
+            yield slice(first, first + self.size), chosen, within[chosen]
+
+    def log_probabilities(self, earlier: np.ndarray, before: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """The natural logarithm of the probability of each unit after the two before it."""
+        _, history = self._history(earlier, before)
+        logs = np.zeros(len(units))
+        for rows, tokens_, choice in self._choices(units):
+            # Beyond the limit, exponentials would overflow.
+            scores = np.minimum(history.take(tokens_, axis=0) @ self.state[rows].T, 80)
+            logs[tokens_] += scores[np.arange(len(choice)), choice] - np.log(np.exp(scores) @ np.ones(scores.shape[1], np.float32))
+        return logs
+
+    def _move(self, rows: slice | np.ndarray, slope: np.ndarray) -> None:
+        width = slope.shape[1]
+        self.spread[rows, :width] += slope**2
+        self.state[rows, :width] += RATE * slope / np.sqrt(self.spread[rows, :width] + 1e-6)
+
+    def learn(self, earlier: np.ndarray, before: np.ndarray, units: np.ndarray) -> None:
+        """One step of noise-contrastive estimation: tell what was observed from ``NOISE`` times as much noise.
+
+        As there are few choices at a time, expectations over the noise are exact.
+        """
+        pair, history = self._history(earlier, before)
+        back = np.zeros_like(history)
+        for rows, tokens_, choice in self._choices(units):
+            own, vectors, log_noise = history.take(tokens_, axis=0), self.state[rows], self.log_noise[rows]
+            # The chance that a choice is real, not noise; this form of the logistic function can't overflow.
+            real = np.tanh((own @ vectors.T - log_noise) / 2) / 2 + np.float32(0.5)
+            slope = -np.exp(log_noise) * real
+            seen = np.arange(len(choice)), choice
+            slope[seen] += 1 - real[seen]
+            back[tokens_] += slope @ vectors
+            self._move(rows, slope.T @ own)
+        back = back[:, :-1]
+        pull = back @ self.state[self.matrix :, :-1].T
+        self._move(slice(self.matrix, None), pair.T @ back)
+        words = np.concatenate([earlier, before])
+        order = np.argsort(words, kind="stable")
+        found, first = np.unique(words[order], return_index=True)
+        pulls = np.concatenate([pull[:, :DIMENSIONS], pull[:, DIMENSIONS:]]).take(order, axis=0)
+        self._move(self.context + found, np.add.reduceat(pulls, first, axis=0))
+
+
+def contexts(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two units before each one in a stream of texts; ends stand before each text."""
+    before = np.append(0, units[:-1])
+    return np.where(before == 0, 0, np.append(0, before[:-1])), before
+
+
+def train_log_bilinear(texts: DataFrame, vocabulary: Vocabulary, total: int) -> LogBilinear:
+    """A model of ``texts`` (text), which hold ``total`` tokens.
+
+    Each task starts from the same model and learns from all of its texts. What
+    they have learned is averaged, weighted by tokens.
+    """
+    model = LogBilinear(vocabulary.weights)
+    names = [f"d{at}" for at in range(DIMENSIONS + 1)]
+    sent = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, known, learned = LogBilinear(sent.value.weights), sent.value, 0
+        for batch in batches:
+            _, units = known.encode(list(chain.from_iterable(map(tokens, utf8_values(batch.column(0))))))
+            earlier, before = contexts(units)
+            for first in range(0, len(units), STEP):
+                step = slice(first, first + STEP)
+                own.learn(earlier[step], before[step], units[step])
+            learned += len(units)
+        if learned:
+            columns = [np.arange(len(own.state)), np.full(len(own.state), learned), *own.state.T.astype(float)]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["row", "learned", *names])
+
+    schema = "row long, learned long, " + ", ".join(f"{name} double" for name in names)
+    learned = texts.select("text").coalesce(total // TASK_TOKENS + 1).mapInArrow(learn, schema)
+    averages = (F.sum(F.col(name) * F.col("learned")) / F.sum("learned") for name in names)
+    found = learned.groupBy("row").agg(*(average.alias(name) for name, average in zip(names, averages))).toPandas()
+    model.state[found["row"]] = found[names]
+    return model
+
+
+def token_parts(stream: list[bytes], vocabulary: Vocabulary, model: LogBilinear) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token of a stream of texts: its place in the vocabulary, and two summands of its log10 probability.
+
+    These are the logarithm of its smoothed count (0 if it isn't in the vocabulary), and the rest.
+    """
+    places, units = vocabulary.encode(stream)
+    earlier, before = contexts(units)
+    steps = [slice(first, first + STEP) for first in range(0, len(units), STEP)]
+    logs = np.concatenate([model.log_probabilities(earlier[step], before[step], units[step]) for step in steps])
+    return places, vocabulary.log_counts[places], logs / np.log(10) - vocabulary.log_shares[units]
 
 
 def _score_batches(sent) -> callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent_words, frequent_counts, class_part = sent.value
-        place = {word: at for at, word in enumerate(frequent_words)}
-        log_counts = np.append(np.log10(frequent_counts + SMOOTHING), 0.0)
-        classes = WordClasses()
         for batch in batches:
             texts = list(map(tokens, utf8_values(batch.column(2))))
             lengths = np.array([len(text) for text in texts], dtype=np.int64)
             begins = np.cumsum(lengths) - lengths
             stream = list(chain.from_iterable(texts))
-            numbers = np.fromiter(map(classes.__getitem__, stream), np.int64, len(stream))
-            places = np.fromiter((place.get(word, -1) for word in stream), np.int64, len(stream))
-            rare = np.flatnonzero(places < 0)
-            if not len(lengths):
+            if not stream:
                 continue
-            modelled = np.add.reduceat(class_part[contexts(numbers), numbers].astype(np.float64), begins)
+            places, log_counts, modelled = token_parts(stream, *sent.value)
+            rare = np.flatnonzero(places < 0)
             owner = np.searchsorted(begins, rare, "right") - 1
             row, doc = batch.column(0).to_numpy(), batch.column(1)
             # White space is in no word, so the key of a text's own row meets no count.
@@ -166,8 +277,8 @@ def _score_batches(sent) -> callable:
                     pa.array(own_keys + [stream[at] for at in rare], pa.binary()),
                     pa.array(np.concatenate([lengths, zeros.astype(np.int64)])),
                     pa.array(np.concatenate([np.add.reduceat((places >= 0).astype(np.int64), begins), zeros.astype(np.int64)])),
-                    pa.array(np.concatenate([np.add.reduceat(log_counts[places], begins), zeros])),
-                    pa.array(np.concatenate([modelled, zeros])),
+                    pa.array(np.concatenate([np.add.reduceat(log_counts, begins), zeros])),
+                    pa.array(np.concatenate([np.add.reduceat(modelled, begins), zeros])),
                 ],
                 ["row", "doc_id", "token", "n_tokens", "n_known", "log_counts", "modelled"],
             )
@@ -186,21 +297,9 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     counts = cut_lineage(count_tokens(docs.where(training)))
-    by_token = counts.where("token is not null")
-    cells = counts.where("token is null").select("cell", "n").toPandas()
-    triples = np.zeros(CLASSES**3)
-    triples[cells["cell"].to_numpy(dtype=np.int64)] = cells["n"]
-    triples = triples.reshape((CLASSES,) * 3)
-    distinct = np.zeros(CLASSES)
-    for found in by_token.groupBy("cell").count().collect():
-        distinct[found.cell] = found["count"]
-    total, words = int(triples.sum()), int(distinct.sum())
-    within = triples.sum(axis=(0, 1)) + SMOOTHING * (distinct + 1)
-    class_part = (train_log_bilinear(triples) / np.log(10) - np.log10(within)).astype(np.float32)
-    frequent = by_token.orderBy(F.desc("n"), "token").limit(FREQUENT).select("token", "n").toArrow()
-    sent = spark.sparkContext.broadcast(
-        (frequent.column("token").to_pylist(), frequent.column("n").to_numpy(), class_part)
-    )
+    total, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    vocabulary = build_vocabulary(counts, total)
+    sent = spark.sparkContext.broadcast((vocabulary, train_log_bilinear(docs.where(training), vocabulary, total)))
     parts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
         _score_batches(sent),
         f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, token binary,"
@@ -209,7 +308,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     # A text's own row has a token count; all other rows are one rare word each.
     rare = F.col("n_tokens") == 0
     summed = (
-        parts.join(by_token.select("token", "n"), "token", "left")
+        parts.join(counts, "token", "left")
         .groupBy("row", "doc_id")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),

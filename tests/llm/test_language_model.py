@@ -1,11 +1,14 @@
 import math
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aforo.llm.lm import score_texts, scored_documents, train_log_bilinear
+from aforo.llm.lm import (
+    END, ENDINGS, SMOOTHING, build_vocabulary, count_tokens, score_texts, scored_documents, token_parts, tokens, train_log_bilinear,
+)
 
 TEXTS = ["a b a", "A  c\n", None, "", "b b b d", "x y", "a b a"]
 
@@ -30,13 +33,46 @@ def test_nothing_to_train_on(spark):
     assert math.isfinite(row.score)
 
 
-def test_class_probabilities_sum_to_one_and_follow_the_counts():
-    triples = np.zeros((5, 5, 5))
-    triples[1, 2, 3], triples[2, 1, 4] = 900, 600
-    logs = train_log_bilinear(triples)
-    assert np.exp(logs).sum(axis=1) == pytest.approx(1)
-    assert np.exp(logs[1 * 5 + 2, 3]) > 0.8
-    assert np.exp(logs[2 * 5 + 1, 4]) > 0.8
+def test_probabilities_of_all_words_sum_to_one(spark):
+    # 600 words, of which the frequent ones have vectors of their own.
+    texts = [" ".join(f"w{n % (k + 1)}" for k in range(600)) for n in range(600)]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    counts = count_tokens(docs)
+    total = counts.agg(F.sum("n")).first()[0]
+    known = {bytes(r.token): r.n for r in counts.collect()}
+    assert known == Counter(chain.from_iterable(tokens(text.encode()) for text in texts))
+    vocabulary = build_vocabulary(counts, total)
+    assert 0 < len(vocabulary.weights) - ENDINGS - 1 < len(known) - 1
+    model = train_log_bilinear(docs, vocabulary, total)
+    # Each word after the same two; then one unseen word for each group of endings.
+    parts = token_parts([part for word in known for part in (b"w1", b"w2", word, END)], vocabulary, model)
+    found = 10 ** (parts[1] + parts[2])[2::4]
+    log_units = model.log_probabilities(*(np.full(ENDINGS, vocabulary.encode([word])[1][0]) for word in (b"w1", b"w2")), np.arange(ENDINGS) + 1)
+    unseen = np.exp(log_units) * SMOOTHING / 10 ** vocabulary.log_shares[1 : ENDINGS + 1]
+    assert found.sum() + unseen.sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_words_that_end_alike_are_told_apart(spark):
+    docs = spark.range(60_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "the king rules").otherwise("the ring shines").alias("text")
+    )
+    asked = ["the king rules", "the king shines", "the ring shines", "the ring rules"]
+    docs = docs.union(spark.createDataFrame([(-1 - n, text) for n, text in enumerate(asked)], docs.schema))
+    got = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") >= 0).where("doc_id < 0").collect()}
+    assert got[-1].score > got[-2].score + 0.5
+    assert got[-3].score > got[-4].score + 0.5
+    assert got[-1].base_score == pytest.approx(got[-2].base_score)
+
+
+def test_a_very_long_text_is_scored_whole(spark):
+    docs = spark.createDataFrame([(1, "a b " * 300_000), (2, "a b")], "doc_id long, text string")
+    got = {r.doc_id: r for r in score_texts(docs, F.lit(True)).collect()}
+    assert (got[1].n_tokens, got[1].n_known) == (600_001, 600_001)
+    assert got[1].score > got[1].base_score
+
+
+def test_no_documents(spark):
+    assert score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).count() == 0
 
 
 def test_context_helps_on_held_out_documents(spark, sf_mid):
