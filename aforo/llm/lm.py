@@ -19,11 +19,11 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +40,7 @@ DIMENSIONS = 24
 NOISE = 10
 RATE = 0.1
 # Tokens from which one step of training learns, and those that a task should learn from at least.
-STEP, TASK_TOKENS = 8_192, 2_000_000
+STEP, TASK_TOKENS = 16_384, 2_000_000
 SMOOTHING = 0.1
 # Distinct words that a task holds before it hands on their counts.
 HELD_WORDS = 1_000_000
@@ -48,9 +48,17 @@ HELD_WORDS = 1_000_000
 END = b""
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Lower-case (A-Z) words between ASCII white space, then the end."""
-    return [*text.lower().split(), END]
+def tokens(texts: pa.Array) -> pa.ListArray:
+    """For each text, its lower-case (A-Z) words between ASCII white space, then the end. A null text is an empty one."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.fill_null("")))
+    # What follows the last separator is empty, as the end is.
+    closed = pc.if_else(pc.equal(trimmed, ""), "", pc.binary_join_element_wise(trimmed, "", " "))
+    return pc.ascii_split_whitespace(closed)
+
+
+def token_stream(texts: pa.Array) -> pa.Array:
+    """The tokens of all texts, one after the other."""
+    return tokens(texts).flatten().cast(pa.binary())
 
 
 def ending(word: bytes) -> int:
@@ -66,7 +74,9 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return pa.RecordBatch.from_arrays(columns, ["token", "n"])
 
     for batch in batches:
-        counts.update(chain.from_iterable(map(tokens, utf8_values(batch.column(0)))))
+        for text in utf8_values(batch.column(0)):
+            counts.update(text.lower().split())
+            counts[END] += 1
         if len(counts) > HELD_WORDS:
             yield rows()
             counts.clear()
@@ -84,18 +94,18 @@ class Vocabulary(NamedTuple):
     Unit 0 is the end, units 1 to ``ENDINGS`` stand for words without a vector, the others for one word each.
     """
 
-    place: dict[bytes, int]  # of each frequent word in the next two
-    log_counts: np.ndarray
-    units: np.ndarray
+    words: pa.Array  # frequent ones
+    log_counts: np.ndarray  # log10 of the smoothed count of each of them
+    units: np.ndarray  # the unit of each of them
     weights: np.ndarray  # smoothed occurrences of each unit
     log_shares: np.ndarray  # log10 of what the count of a word is divided by to get its share of its unit
 
-    def encode(self, stream: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The place (-1: not frequent) and the unit of each token."""
-        places = np.fromiter((self.place.get(word, -1) for word in stream), np.int64, len(stream))
+    def encode(self, stream: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The place in the vocabulary (-1: not frequent) and the unit of each token."""
+        places = pc.index_in(stream, self.words).fill_null(-1).to_numpy().astype(np.int64)
         units = self.units[places]
         rare = np.flatnonzero(places < 0)
-        units[rare] = [ending(stream[at]) for at in rare]
+        units[rare] = list(map(ending, stream.take(pa.array(rare)).to_pylist()))
         return places, units
 
 
@@ -119,8 +129,7 @@ def build_vocabulary(counts: DataFrame, total: int) -> Vocabulary:
         weights[row.unit] += row.n
         divisors[row.unit] = row.n + SMOOTHING * (row.words + 1 if row.unit else 1)
     divisors[1 : ENDINGS + 1] = np.maximum(divisors[1 : ENDINGS + 1], SMOOTHING)
-    place = {word: at for at, (word, _) in enumerate(words)}
-    return Vocabulary(place, np.append(np.log10(n + SMOOTHING), 0.0), units, weights, np.log10(divisors))
+    return Vocabulary(pa.array([word for word, _ in words], pa.binary()), np.append(np.log10(n + SMOOTHING), 0.0), units, weights, np.log10(divisors))
 
 
 class LogBilinear:
@@ -174,7 +183,7 @@ class LogBilinear:
             logs[tokens_] += scores[np.arange(len(choice)), choice] - np.log(np.exp(scores) @ np.ones(scores.shape[1], np.float32))
         return logs
 
-    def _move(self, rows: slice | np.ndarray, slope: np.ndarray) -> None:
+    def _move(self, rows: slice, slope: np.ndarray) -> None:
         width = slope.shape[1]
         self.spread[rows, :width] += slope**2
         self.state[rows, :width] += RATE * slope / np.sqrt(self.spread[rows, :width] + 1e-6)
@@ -188,21 +197,25 @@ class LogBilinear:
         back = np.zeros_like(history)
         for rows, tokens_, choice in self._choices(units):
             own, vectors, log_noise = history.take(tokens_, axis=0), self.state[rows], self.log_noise[rows]
-            # The chance that a choice is real, not noise; this form of the logistic function can't overflow.
-            real = np.tanh((own @ vectors.T - log_noise) / 2) / 2 + np.float32(0.5)
-            slope = -np.exp(log_noise) * real
+            # The chance that a choice is real, not noise: the logistic function of the odds, in a form that can't overflow.
+            real = own @ (vectors.T / 2)
+            real -= log_noise / 2
+            np.tanh(real, out=real)
+            real += 1
+            real /= 2
             seen = np.arange(len(choice)), choice
-            slope[seen] += 1 - real[seen]
+            missed = 1 - real[seen]
+            slope = np.multiply(real, -np.exp(log_noise), out=real)
+            slope[seen] += missed
             back[tokens_] += slope @ vectors
             self._move(rows, slope.T @ own)
         back = back[:, :-1]
         pull = back @ self.state[self.matrix :, :-1].T
         self._move(slice(self.matrix, None), pair.T @ back)
-        words = np.concatenate([earlier, before])
-        order = np.argsort(words, kind="stable")
-        found, first = np.unique(words[order], return_index=True)
-        pulls = np.concatenate([pull[:, :DIMENSIONS], pull[:, DIMENSIONS:]]).take(order, axis=0)
-        self._move(self.context + found, np.add.reduceat(pulls, first, axis=0))
+        words, pulls = np.concatenate([earlier, before]), np.concatenate([pull[:, :DIMENSIONS], pull[:, DIMENSIONS:]])
+        n = self.matrix - self.context
+        sums = [np.bincount(words, column, n) for column in pulls.T.astype(float)]
+        self._move(slice(self.context, self.matrix), np.stack(sums, axis=1).astype(np.float32))
 
 
 def contexts(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -224,7 +237,7 @@ def train_log_bilinear(texts: DataFrame, vocabulary: Vocabulary, total: int) ->
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, known, learned = LogBilinear(sent.value.weights), sent.value, 0
         for batch in batches:
-            _, units = known.encode(list(chain.from_iterable(map(tokens, utf8_values(batch.column(0))))))
+            _, units = known.encode(token_stream(batch.column(0)))
             earlier, before = contexts(units)
             for first in range(0, len(units), STEP):
                 step = slice(first, first + STEP)
@@ -242,7 +255,7 @@ def train_log_bilinear(texts: DataFrame, vocabulary: Vocabulary, total: int) ->
     return model
 
 
-def token_parts(stream: list[bytes], vocabulary: Vocabulary, model: LogBilinear) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def token_parts(stream: pa.Array, vocabulary: Vocabulary, model: LogBilinear) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each token of a stream of texts: its place in the vocabulary, and two summands of its log10 probability.
 
     These are the logarithm of its smoothed count (0 if it isn't in the vocabulary), and the rest.
@@ -257,12 +270,12 @@ def token_parts(stream: list[bytes], vocabulary: Vocabulary, model: LogBilinear)
 def _score_batches(sent) -> callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = list(map(tokens, utf8_values(batch.column(2))))
-            lengths = np.array([len(text) for text in texts], dtype=np.int64)
-            begins = np.cumsum(lengths) - lengths
-            stream = list(chain.from_iterable(texts))
-            if not stream:
+            if not len(batch):
                 continue
+            texts = tokens(batch.column(2))
+            lengths = pc.list_value_length(texts).to_numpy().astype(np.int64)
+            begins = np.cumsum(lengths) - lengths
+            stream = texts.flatten().cast(pa.binary())
             places, log_counts, modelled = token_parts(stream, *sent.value)
             rare = np.flatnonzero(places < 0)
             owner = np.searchsorted(begins, rare, "right") - 1
@@ -274,7 +287,7 @@ def _score_batches(sent) -> callable:
                 [
                     pa.array(np.concatenate([row, row[owner]])),
                     pa.concat_arrays([doc, doc.take(pa.array(owner))]),
-                    pa.array(own_keys + [stream[at] for at in rare], pa.binary()),
+                    pa.concat_arrays([pa.array(own_keys, pa.binary()), stream.take(pa.array(rare))]),
                     pa.array(np.concatenate([lengths, zeros.astype(np.int64)])),
                     pa.array(np.concatenate([np.add.reduceat((places >= 0).astype(np.int64), begins), zeros.astype(np.int64)])),
                     pa.array(np.concatenate([np.add.reduceat(log_counts, begins), zeros])),

@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +27,12 @@ def test_base_score_equals_counting_by_hand(spark):
         assert got[n].score < 0
 
 
+def test_tokens_are_lower_case_words_and_an_end():
+    texts = ["", None, " ", "a", "  A\t\x0b b\r\nÉ\u00a0x ", "\x1c\x00 \x0c"]
+    expected = [[word.decode() for word in [*(text or "").encode().lower().split(), END]] for text in texts]
+    assert tokens(pa.array(texts)).to_pylist() == expected
+
+
 def test_nothing_to_train_on(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = score_texts(docs, F.lit(False)).first()
@@ -40,14 +47,14 @@ def test_probabilities_of_all_words_sum_to_one(spark):
     counts = count_tokens(docs)
     total = counts.agg(F.sum("n")).first()[0]
     known = {bytes(r.token): r.n for r in counts.collect()}
-    assert known == Counter(chain.from_iterable(tokens(text.encode()) for text in texts))
+    assert known == Counter(chain.from_iterable([*text.encode().split(), END] for text in texts))
     vocabulary = build_vocabulary(counts, total)
     assert 0 < len(vocabulary.weights) - ENDINGS - 1 < len(known) - 1
     model = train_log_bilinear(docs, vocabulary, total)
     # Each word after the same two; then one unseen word for each group of endings.
-    parts = token_parts([part for word in known for part in (b"w1", b"w2", word, END)], vocabulary, model)
+    parts = token_parts(pa.array([part for word in known for part in (b"w1", b"w2", word, END)]), vocabulary, model)
     found = 10 ** (parts[1] + parts[2])[2::4]
-    log_units = model.log_probabilities(*(np.full(ENDINGS, vocabulary.encode([word])[1][0]) for word in (b"w1", b"w2")), np.arange(ENDINGS) + 1)
+    log_units = model.log_probabilities(*(np.full(ENDINGS, vocabulary.encode(pa.array([word]))[1][0]) for word in (b"w1", b"w2")), np.arange(ENDINGS) + 1)
     unseen = np.exp(log_units) * SMOOTHING / 10 ** vocabulary.log_shares[1 : ENDINGS + 1]
     assert found.sum() + unseen.sum() == pytest.approx(1, abs=1e-4)
 
