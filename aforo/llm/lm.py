@@ -41,6 +41,8 @@ NOISE = 10
 RATE = 0.1
 # Tokens from which one step of training learns, and those that a task should learn from at least.
 STEP, TASK_TOKENS = 16_384, 2_000_000
+# Tokens whose choices are computed at a time, few enough for the processor's cache.
+BLOCK = 2_048
 SMOOTHING = 0.1
 # Distinct words that a task holds before it hands on their counts.
 HELD_WORDS = 1_000_000
@@ -105,7 +107,9 @@ class Vocabulary(NamedTuple):
         places = pc.index_in(stream, self.words).fill_null(-1).to_numpy().astype(np.int64)
         units = self.units[places]
         rare = np.flatnonzero(places < 0)
-        units[rare] = list(map(ending, stream.take(pa.array(rare)).to_pylist()))
+        # Few endings are different, so each is looked up once.
+        last = pc.binary_slice(stream.take(pa.array(rare)), -2).dictionary_encode()
+        units[rare] = np.array([ending(pair) for pair in last.dictionary.to_pylist()], np.int64)[last.indices.to_numpy()]
         return places, units
 
 
@@ -162,25 +166,40 @@ class LogBilinear:
         pair = np.concatenate([vectors.take(earlier, axis=0), vectors.take(before, axis=0)], axis=1)
         return pair, np.append(pair @ self.state[self.matrix :, :-1], np.ones((len(pair), 1), np.float32), axis=1)
 
-    def _choices(self, units: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """The rows of ``state`` to choose from, the tokens that choose among them, and their choice: the class, then units by class."""
+    def _by_class(self, *stream: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The order of a stream's tokens by class, and each array of ``stream`` in it; the last one holds the tokens' units."""
+        order = np.argsort((stream[-1] // self.size).astype(np.int16 if self.classes < 2**15 else np.int64), kind="stable")
+        return order, [array.take(order) for array in stream]
+
+    def _choices(self, units: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """The rows of ``state`` to choose from, the tokens that choose among them, and their choice: the class, then units by class.
+
+        ``units`` are in the order of their classes.
+        """
         classes, within = np.divmod(units, self.size)
-        yield slice(0, self.classes), np.arange(len(units)), classes
-        order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(self.classes + 1))
+        for first in range(0, len(units), BLOCK):
+            some = slice(first, first + BLOCK)
+            yield slice(0, self.classes), some, classes[some]
+        bounds = np.searchsorted(classes, np.arange(self.classes + 1))
         for at in np.flatnonzero(np.diff(bounds)):
-            chosen = order[bounds[at] : bounds[at + 1]]
+            some = slice(bounds[at], bounds[at + 1])
             first = self.classes + at * self.size
-            yield slice(first, first + self.size), chosen, within[chosen]
+            yield slice(first, first + self.size), some, within[some]
 
     def log_probabilities(self, earlier: np.ndarray, before: np.ndarray, units: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each unit after the two before it."""
+        order, (earlier, before, units) = self._by_class(earlier, before, units)
         _, history = self._history(earlier, before)
-        logs = np.zeros(len(units))
-        for rows, tokens_, choice in self._choices(units):
+        found = np.zeros(len(units))
+        ones = np.ones(max(self.size, self.classes), np.float32)
+        for rows, some, choice in self._choices(units):
+            scores = history[some] @ self.state[rows].T
             # Beyond the limit, exponentials would overflow.
-            scores = np.minimum(history.take(tokens_, axis=0) @ self.state[rows].T, 80)
-            logs[tokens_] += scores[np.arange(len(choice)), choice] - np.log(np.exp(scores) @ np.ones(scores.shape[1], np.float32))
+            np.minimum(scores, 80, out=scores)
+            chosen = scores[np.arange(len(choice)), choice]
+            found[some] += chosen - np.log(np.exp(scores, out=scores) @ ones[: scores.shape[1]])
+        logs = np.empty_like(found)
+        logs[order] = found
         return logs
 
     def _move(self, rows: slice, slope: np.ndarray) -> None:
@@ -193,28 +212,34 @@ class LogBilinear:
 
         As there are few choices at a time, expectations over the noise are exact.
         """
+        _, (earlier, before, units) = self._by_class(earlier, before, units)
         pair, history = self._history(earlier, before)
         back = np.zeros_like(history)
-        for rows, tokens_, choice in self._choices(units):
-            own, vectors, log_noise = history.take(tokens_, axis=0), self.state[rows], self.log_noise[rows]
-            # The chance that a choice is real, not noise: the logistic function of the odds, in a form that can't overflow.
-            real = own @ (vectors.T / 2)
-            real -= log_noise / 2
+        slope = np.zeros_like(self.state[: self.context])
+        # Half the logarithm of the odds that a choice is real, not noise, is a product of its vector with the history.
+        halves = self.state[: self.context] / 2
+        halves[:, -1] -= self.log_noise / 2
+        # The slope of a choice is its scale times twice its chance to be real, and what was missed if it was seen.
+        scale = -np.exp(self.log_noise) / 2
+        scaled = scale[:, None] * self.state[: self.context]
+        for rows, some, choice in self._choices(units):
+            own = history[some]
+            # Twice the chance, in a form that can't overflow.
+            real = own @ halves[rows].T
             np.tanh(real, out=real)
             real += 1
-            real /= 2
             seen = np.arange(len(choice)), choice
-            missed = 1 - real[seen]
-            slope = np.multiply(real, -np.exp(log_noise), out=real)
-            slope[seen] += missed
-            back[tokens_] += slope @ vectors
-            self._move(rows, slope.T @ own)
+            chance = real[seen]
+            real[seen] = chance + (1 - chance / 2) / scale[rows].take(choice)
+            back[some] += real @ scaled[rows]
+            slope[rows] += real.T @ own
+        self._move(slice(0, self.context), scale[:, None] * slope)
         back = back[:, :-1]
         pull = back @ self.state[self.matrix :, :-1].T
         self._move(slice(self.matrix, None), pair.T @ back)
         words, pulls = np.concatenate([earlier, before]), np.concatenate([pull[:, :DIMENSIONS], pull[:, DIMENSIONS:]])
         n = self.matrix - self.context
-        sums = [np.bincount(words, column, n) for column in pulls.T.astype(float)]
+        sums = [np.bincount(words, column, n) for column in np.ascontiguousarray(pulls.T, float)]
         self._move(slice(self.context, self.matrix), np.stack(sums, axis=1).astype(np.float32))
 
 
