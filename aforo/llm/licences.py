@@ -3,8 +3,8 @@
 Paragraphs are read in overlapping windows of words, so that it doesn't matter
 where lines end. A logistic regression over the word pairs of licence talk says
 which licence a window grants, if any. It is trained on the usual notices of each
-licence family, alone and inside ordinary prose, and on a bounded sample of the
-corpus as the unknown class. A prediction counts if it is surer than nearly all
+licence family, alone and inside ordinary prose, and on all prose of the corpus
+as the unknown class. A prediction counts if it is surer than nearly all
 wrong ones on held-out prose. The classifier names the family, or several if one
 window grants more. A family is confirmed if the window holds most of one of its
 notices, with wording that no other family has.
@@ -13,16 +13,16 @@ notices, with wording that no other family has.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, NGram, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.llm.sampling import hash_sample
 from aforo.sources.storage import cut_lineage
 from aforo.sources.tables import read_table
 
@@ -93,10 +93,8 @@ DENIALS = tuple(
 # Prose that mentions licences is no sure example of the unknown class.
 MENTION = r"(?i)licen[cs]|creative commons|\bcc0?[ -]|public domain|redistribut|free software"
 SEPARATOR = r"[^\p{L}\p{N}]+"
-# Documents and passages that the unknown class is learned from, at most.
-SAMPLED_DOCUMENTS = 1_000
-SAMPLED_PASSAGES = 4_000
-# Passages of prose that each notice is set into for training.
+# What the prose counts for in training, in passages, however much there is; and the prose around each notice.
+PROSE = 3_200
 SETTINGS = 8
 # The share of held-out prose that may be taken for a licence before the notices are compared.
 FALSE_ALARMS = 0.001
@@ -116,15 +114,18 @@ class LicenceModel(NamedTuple):
     threshold: float
 
 
-def passages(text: Column) -> Column:
-    """The lines of a text; a null text has one empty line."""
-    return F.split(F.coalesce(text, F.lit("")), r"[\r\n]+")
+def _pairs(text: str) -> Iterator[tuple[str, str]]:
+    words = re.sub(r"[\W_]+", " ", text.lower()).split()
+    return zip(words, words[1:])
 
 
 def word_pairs(notice: str) -> list[str]:
     """The word pairs of a notice, as the classifier sees them."""
-    words = [word for word in re.split(r"[\W_]+", notice.lower()) if word]
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    return sorted({f"{a} {b}" for a, b in _pairs(notice)})
+
+
+# Other word pairs say nothing about licences, so the model's size doesn't depend on the corpus.
+VOCABULARY = tuple(sorted({pair for text in (*(notice for _, notice in NOTICES), *OTHER_TALK, *DENIALS) for pair in word_pairs(text)}))
 
 
 def own_pairs(family: str, notice: str) -> list[str]:
@@ -148,55 +149,49 @@ def _telling_windows(docs: DataFrame) -> DataFrame:
     )
 
 
-def _table(spark: SparkSession, rows: list[tuple[int, str]]) -> DataFrame:
-    """(label, passage) rows that Spark makes itself."""
-    made = F.array(*(F.struct(F.lit(float(label)).alias("label"), F.lit(text).alias("passage")) for label, text in rows))
-    return spark.range(1).select(F.explode(made).alias("row")).select("row.*")
-
+def count_passages(docs: DataFrame) -> DataFrame:
+    """(place, pairs, n): how many lines of prose without licences hold the same word pairs of licence talk.
 
-def _sampled_prose(docs: DataFrame) -> DataFrame:
-    """(passage, place): prose without licences, numbered from 1 in an order that is random but repeatable."""
-    some = hash_sample(docs.where("text is not null").select("text"), SAMPLED_DOCUMENTS, "text")
-    lines = some.select(F.explode(passages(F.col("text"))).alias("passage")).distinct()
+    All lines of ``docs`` (text) count. They are dealt by checksum into five places for each notice.
+    """
+    lines = docs.where("text is not null").select(F.explode(F.split("text", r"[\r\n]+")).alias("passage"))
     prose = lines.where((F.trim("passage") != "") & ~F.col("passage").rlike(MENTION))
-    listed = prose.orderBy(F.xxhash64("passage"), "passage").limit(SAMPLED_PASSAGES)
-    numbered = listed.agg(F.collect_list("passage").alias("all")).select(F.posexplode("all").alias("place", "passage"))
-    return numbered.withColumn("place", F.col("place") + 1)
+    place = (F.crc32(F.col("passage").cast("binary")) % (5 * len(NOTICES))).cast("int").alias("place")
+    words = prose.select(place, F.split(F.lower("passage"), SEPARATOR).alias("words"))
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
+    known = F.array_intersect(F.array(*map(F.lit, VOCABULARY)), pairs)
+    return words.select("place", known.alias("pairs")).groupBy("place", "pairs").agg(F.count("*").alias("n"))
 
 
 def train_licence_model(docs: DataFrame) -> LicenceModel:
     """Learn to tell licence notices from each other and from the prose of ``docs`` (text).
 
-    Sampled are ``SAMPLED_DOCUMENTS`` documents and ``SAMPLED_PASSAGES`` of their
-    passages at most. A fifth of those is held out to set the threshold. Without
-    documents, the model knows the notices alone.
+    All prose is used. Passages with the same word pairs of licence talk are one
+    example, weighted by their number. A fifth of the passages is held out to set the
+    threshold. Without documents, the model knows the notices alone.
     """
     spark = docs.sparkSession
-    prose = cut_lineage(_sampled_prose(docs))
-    notices = _table(spark, [(FAMILIES.index(family) + 1, notice) for family, notice in NOTICES])
-    numbered = spark.range(len(NOTICES) * SETTINGS).select((F.col("id") + 1).alias("place"))
-    rows = F.array(*(F.struct(F.lit(FAMILIES.index(f) + 1.0).alias("label"), F.lit(n).alias("notice")) for f, n in NOTICES))
-    turn = F.element_at(rows, (F.col("place") % len(NOTICES) + 1).cast("int"))
-    within = (
-        numbered.join(prose, "place")
-        .select(turn.alias("of"), "passage")
-        .select("of.label", F.concat_ws(" ", "passage", "of.notice", "passage").alias("passage"))
+    prose = cut_lineage(count_passages(docs))
+    held_out = F.col("place") % 5 == 0
+    passages = prose.where(~held_out).agg(F.sum("n")).first()[0] or 1
+    notices = F.array(
+        *(F.struct(F.lit(FAMILIES.index(f) + 1.0).alias("label"), F.array(*map(F.lit, word_pairs(n))).alias("pairs")) for f, n in NOTICES)
+    )
+    other = F.array(*(F.struct(F.lit(0.0).alias("label"), F.array(*map(F.lit, word_pairs(t))).alias("pairs")) for t in OTHER_TALK + DENIALS))
+    given = spark.range(1).select(F.explode(F.concat(notices, other)).alias("of")).select("of.*", F.lit(1.0).alias("weight"))
+    learned = prose.where(~held_out).select("pairs", "n", F.get(notices, F.floor(F.col("place") / 5).cast("int")).alias("of"))
+    alone = learned.select(F.lit(0.0).alias("label"), "pairs", (F.col("n") * min(1.0, PROSE / passages)).alias("weight"))
+    within = learned.select(
+        "of.label", F.array_union("pairs", "of.pairs").alias("pairs"), (F.col("n") * min(1.0, len(NOTICES) * SETTINGS / passages)).alias("weight")
     )
-    other = _table(spark, [(0, text) for text in OTHER_TALK + DENIALS])
-    learned = prose.where("place % 5 != 0").select(F.lit(0.0).alias("label"), "passage")
-    examples = cut_lineage(notices.unionByName(within).unionByName(other).unionByName(learned).coalesce(2))
-    # Other word pairs say nothing about licences, so the model's size doesn't depend on the corpus.
-    vocabulary = sorted({pair for text in (*(notice for _, notice in NOTICES), *OTHER_TALK, *DENIALS) for pair in word_pairs(text)})
-    steps = [
-        RegexTokenizer(inputCol="passage", outputCol="words", pattern=SEPARATOR),
-        NGram(inputCol="words", outputCol="pairs"),
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="pairs", outputCol="features").setBinary(True),
-        LogisticRegression(family="multinomial", regParam=0.0003, maxIter=60),
-    ]
-    classifier = Pipeline(stages=steps).fit(examples)
+    vectors = CountVectorizerModel.from_vocabulary(list(VOCABULARY), inputCol="pairs", outputCol="features").setBinary(True)
+    examples = vectors.transform(given.unionByName(alone).unionByName(within)).select("label", "features", "weight")
+    regression = LogisticRegression(family="multinomial", regParam=0.0003, maxIter=60, weightCol="weight").fit(examples)
+    words = RegexTokenizer(inputCol="passage", outputCol="words", pattern=SEPARATOR)
+    classifier = PipelineModel([words, NGram(inputCol="words", outputCol="pairs"), vectors, regression])
     unknown = vector_to_array("probability")[0]
-    held_out = classifier.transform(prose.where("place % 5 = 0")).select((1 - unknown).alias("licence"))
-    surest = held_out.agg(F.percentile("licence", F.lit(1 - FALSE_ALARMS))).first()[0]
+    judged = regression.transform(vectors.transform(prose.where(held_out))).select((1 - unknown).alias("licence"), "n")
+    surest = judged.agg(F.percentile("licence", F.lit(1 - FALSE_ALARMS), F.col("n"))).first()[0]
     return LicenceModel(classifier, max(0.5, surest or 0.0))
 
 

@@ -1,4 +1,6 @@
-from aforo.llm.licences import NOTICES, find_licences, own_pairs, train_licence_model
+from collections import Counter
+
+from aforo.llm.licences import NOTICES, count_passages, find_licences, own_pairs, train_licence_model
 
 
 def test_notices_are_named_and_prose_is_not(spark, sf_small):
@@ -48,3 +50,13 @@ def test_identifiers_and_titles_are_named_and_denials_are_not(spark, sf_small):
     docs = spark.createDataFrame([(n, text) for n, text in enumerate(texts)], "doc_id long, text string")
     got = {r.doc_id: r.licences for r in find_licences(docs, model).collect()}
     assert {text: got[n] for n, text in enumerate(texts)} == texts
+
+
+def test_the_prose_of_all_documents_counts(spark):
+    # Made up for the test.
+    docs = spark.range(6_000).selectExpr("concat('The river rose ', id, ' times.\n\nSee the terms of the work.\nOur licence ', id) AS text")
+    docs = docs.union(spark.createDataFrame([(None,), ("",), (" \n",)], "text string"))
+    got = Counter()
+    for row in count_passages(docs).collect():
+        got[tuple(row.pairs)] += row.n
+    assert got == {(): 6_000, ("of the", "terms of", "the terms", "the work"): 6_000}
