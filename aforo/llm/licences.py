@@ -96,6 +96,8 @@ SEPARATOR = r"[^\p{L}\p{N}]+"
 # What the prose counts for in training, in passages, however much there is; and the prose around each notice.
 PROSE = 3_200
 SETTINGS = 8
+# Kinds of passages that a task of the regression learns from.
+KINDS_A_TASK = 50_000
 # The share of held-out prose that may be taken for a licence before the notices are compared.
 FALSE_ALARMS = 0.001
 # The least chance of a family, among all families, for a window to name it.
@@ -173,7 +175,7 @@ def train_licence_model(docs: DataFrame) -> LicenceModel:
     spark = docs.sparkSession
     prose = cut_lineage(count_passages(docs))
     held_out = F.col("place") % 5 == 0
-    passages = prose.where(~held_out).agg(F.sum("n")).first()[0] or 1
+    passages, kinds = prose.where(~held_out).agg(F.coalesce(F.sum("n"), F.lit(1)), F.count("*")).first()
     notices = F.array(
         *(F.struct(F.lit(FAMILIES.index(f) + 1.0).alias("label"), F.array(*map(F.lit, word_pairs(n))).alias("pairs")) for f, n in NOTICES)
     )
@@ -185,7 +187,9 @@ def train_licence_model(docs: DataFrame) -> LicenceModel:
         "of.label", F.array_union("pairs", "of.pairs").alias("pairs"), (F.col("n") * min(1.0, len(NOTICES) * SETTINGS / passages)).alias("weight")
     )
     vectors = CountVectorizerModel.from_vocabulary(list(VOCABULARY), inputCol="pairs", outputCol="features").setBinary(True)
-    examples = vectors.transform(given.unionByName(alone).unionByName(within)).select("label", "features", "weight")
+    # Each step of the regression runs a task per partition, so there are few.
+    examples = cut_lineage(given.unionByName(alone).unionByName(within).coalesce(kinds // KINDS_A_TASK + 2))
+    examples = vectors.transform(examples).select("label", "features", "weight")
     regression = LogisticRegression(family="multinomial", regParam=0.0003, maxIter=60, weightCol="weight").fit(examples)
     words = RegexTokenizer(inputCol="passage", outputCol="words", pattern=SEPARATOR)
     classifier = PipelineModel([words, NGram(inputCol="words", outputCol="pairs"), vectors, regression])
