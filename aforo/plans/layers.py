@@ -180,16 +180,16 @@ def build_silver(t: LandedTables, rules: Sequence[str] | None = PATCHING_RULES)
     """The monthly table in long form: station_id, year, month, monthly_value, imputed.
 
     The feeds are read, parsed and averaged once; their monthly rows (one per
-    gauge and month, small next to the readings) are checkpointed, and the key
+    gauge and month, small next to the readings) are checkpointed in few even parts, and the key
     check, the patches and the row checks run on that copy. One key check on
     the union catches both listed appends of observed months and repeated
     monthly-file lines. Raises when a gauge-month is written twice (a listed append that was also
     observed, two monthly-file lines in one month) or a row breaks the
     NOT NULL / month-range checks.
     """
-    rows = cut_lineage(feed_rows(t))
+    rows = cut_lineage(feed_rows(t).hint("rebalance", "station_id"))
     check_primary_key(rows, KEY, "monthly table")
-    silver = cut_lineage(apply_listed_patches(rows, t.gauge_stations, t.gap_periods, rules))
+    silver = cut_lineage(apply_listed_patches(rows, t.gauge_stations, t.gap_periods, rules).hint("rebalance", "station_id"))
     require_empty(row_violations(silver, not_null=KEY), "monthly table row checks")
     return silver
 

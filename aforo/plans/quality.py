@@ -241,12 +241,15 @@ FROM l GROUP BY 1, 2"""
 
 def daily_line_problems(lines: DataFrame) -> DataFrame:
     """Raw daily data lines whose timestamp or value is malformed:
-    source_file, line_no, raw_line, problem ('timestamp' is checked first)."""
+    source_file, line_no, raw_line, problem ('timestamp' is checked first).
+
+    Problems are exploded, not filtered: a filter would be moved below the
+    split into fields, and split the line again for each use of a field."""
     f = daily_line_fields(lines)
     bad_ts = T.day_first_timestamp_or_null("ts_text").isNull()
     bad_value = (F.col("value_text") != "") & ~T.is_comma_decimal("value_text")
     problem = F.when(bad_ts, "timestamp").when(bad_value, "value")
-    return f.select("source_file", "line_no", "raw_line", problem.alias("problem")).filter(F.col("problem").isNotNull())
+    return f.select("source_file", "line_no", "raw_line", F.explode(F.array_compact(F.array(problem))).alias("problem"))
 
 
 def daily_parse_errors(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,6 +97,15 @@ def test_key_and_row_checks(spark):
         constraints.check_primary_key(df, ["station_id", "year", "month"], "t")
 
 
+def test_report_is_checked_in_one_job_and_shows_its_first_rows(spark):
+    rows = spark.range(0, 1600, 1, 16)
+    spark.sparkContext.setJobGroup("empty-report", "a report without rows")
+    constraints.require_empty(rows.filter("id < 0"), "numbers")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("empty-report")) == 1
+    with pytest.raises(constraints.ConstraintViolation, match=r"\[\{'id': 3\}, \{'id': 4\}\]"):
+        constraints.require_empty(rows.select((1602 - F.col("id")).alias("id")), "numbers", sample=2)
+
+
 def test_gap_fill_rules(spark):
     monthly = spark.createDataFrame(
         [(1, 2000, 1, 10.0), (1, 2001, 1, 30.0), (1, 2002, 1, None)],
