Gap audit: parse dates of listed gauges only, once each

Symptom: listed_gap_audit used 715 CPU seconds per GB of input (JVM 691, GC 22, Python 0) on 0.09 GB.
Evidence: The plan parsed every reading's date in the scan, several times over, before it dropped gauges without listed months; then it shuffled all readings by gauge code (167 MB written), because the size of the list of codes was estimated as that of a join's product.
Fix: Rows without a real date are left out by counting dates instead of by a filter that moves to the scan, dates are grouped by one month column, and the listed codes come from the registry, so Spark sees that they are few and broadcasts them.
Effect: at 1 GB of input CPU 1601 -> 491 s, shuffle 1.66 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 56 -> 15 s, peak JVM execution memory of a task 169 -> 71 MB; at 6 GB of input CPU 5892 -> 1440 s, shuffle 9.84 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.65 GB, longest task 138 -> 24 s, peak JVM execution memory of a task 171 -> 118 MB; with hot keys, at 1 GB of input CPU 1316 -> 490 s, shuffle 1.66 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 46 -> 16 s, peak JVM execution memory of a task 169 -> 71 MB.

@@ -327,47 +327,47 @@ def feed_month_counts(t: LandedTables, codes: DataFrame | None = None) -> DataFr
 
     With ``codes`` (layout, code) only those gauges' rows are parsed: each feed
     is semi-joined to its layout's codes before any date is read.
+
+    Rows without a real date are left out by counting dates, not by a filter:
+    Spark would move a filter on the parsed date to the scan and so parse the
+    dates of all gauges, and those of the wanted ones again for the grouping.
     """
 
-    def only(df: DataFrame, layout: str, col: str | Column) -> DataFrame:
+    def only(df: DataFrame, layout: str, code: Column) -> DataFrame:
         if codes is None:
             return df
-        wanted = codes.filter(F.col("layout") == layout).select(F.col("code").alias("_code")).distinct()
-        return df.join(wanted, (F.col(col) if isinstance(col, str) else col) == F.col("_code"), "left_semi")
-
-    e = only(t.hydro_export.select("codigo_estacion", "fecha", "valor"), LAYOUT_EXPORT, "codigo_estacion")
-    ed = T.leading_iso_date_or_null("fecha")
-    export = e.select(
-        F.lit(LAYOUT_EXPORT).alias("layout"),
-        F.col("codigo_estacion").alias("code"),
-        F.year(ed).alias("year"),
-        F.month(ed).alias("month"),
-        (F.col("valor").isNotNull() & (F.col("valor") != "")).alias("valued"),
-    )
-    r = only(t.daily_readings.select("id_estacion", "fecha", "valor"), LAYOUT_DAILY_FIELDED, "id_estacion")
-    rts = T.day_first_timestamp_or_null("fecha")
-    fielded = r.select(
-        F.lit(LAYOUT_DAILY_FIELDED).alias("layout"),
-        F.col("id_estacion").alias("code"),
-        F.year(rts).alias("year"),
-        F.month(rts).alias("month"),
-        (F.col("valor").isNotNull() & (F.col("valor") != "")).alias("valued"),
-    )
-    d = only(daily_line_fields(t.daily_lines), LAYOUT_DAILY_RAW, "station_code")
-    dts = T.day_first_timestamp_or_null("ts_text")
-    raw = d.select(
-        F.lit(LAYOUT_DAILY_RAW).alias("layout"),
-        F.col("station_code").alias("code"),
-        F.year(dts).alias("year"),
-        F.month(dts).alias("month"),
-        (F.col("value_text") != "").alias("valued"),
-    )
+        wanted = codes.filter(F.col("layout") == layout).select(F.col("code").alias("_code"))
+        return df.join(wanted, code == F.col("_code"), "left_semi")
+
+    def by_month(df: DataFrame, layout: str, code: str, day: Column, value: str) -> DataFrame:
+        return df.select(
+            F.lit(layout).alias("layout"),
+            F.col(code).alias("code"),
+            F.trunc(day, "month").alias("month_start"),
+            (F.col(value).isNotNull() & (F.col(value) != "")).alias("valued"),
+        )
+
+    e = only(t.hydro_export, LAYOUT_EXPORT, F.col("codigo_estacion"))
+    export = by_month(e, LAYOUT_EXPORT, "codigo_estacion", T.leading_iso_date_or_null("fecha"), "valor")
+    r = only(t.daily_readings, LAYOUT_DAILY_FIELDED, F.col("id_estacion"))
+    fielded = by_month(r, LAYOUT_DAILY_FIELDED, "id_estacion", T.day_first_timestamp_or_null("fecha"), "valor")
+    # The text before the first ';' is the gauge code: lines of other gauges need no splitting.
+    d = daily_line_fields(only(t.daily_lines, LAYOUT_DAILY_RAW, F.substring_index("raw_line", ";", 1)))
+    raw = by_month(d, LAYOUT_DAILY_RAW, "station_code", T.day_first_timestamp_or_null("ts_text"), "value_text")
+    # Undated rows may share a group with dated ones, since only dates are counted.
+    group_month = F.coalesce("month_start", F.lit("1970-01-01").cast("date"))
     return (
         export.unionByName(fielded)
         .unionByName(raw)
-        .filter(F.col("year").isNotNull())
-        .groupBy("layout", "code", "year", "month")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("valued"), 1)).alias("n_valued"))
+        .groupBy("layout", "code", group_month.alias("group_month"))
+        .agg(
+            F.count("month_start").alias("n_rows"),
+            F.count(F.when(F.col("valued"), F.col("month_start"))).alias("n_valued"),
+        )
+        .filter(F.col("n_rows") > 0)
+        .select(
+            "layout", "code", F.year("group_month").alias("year"), F.month("group_month").alias("month"), "n_rows", "n_valued"
+        )
     )
 
 
@@ -375,7 +375,10 @@ def listed_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
     """For each listed gap month, rows and valued rows the gauge's own feed has in it."""
     t = LandedTables(spark, folder)
     gaps = t.gap_periods.join(t.gauge_stations.select("station_id", "station_code", "layout"), "station_id", "left")
-    listed_codes = gaps.select("layout", F.col("station_code").alias("code")).filter(F.col("code").isNotNull())
+    # Taken from the registry, which bounds their number: Spark then knows that they are few enough to broadcast.
+    listed_codes = t.gauge_stations.join(t.gap_periods, "station_id", "left_semi").select(
+        "layout", F.col("station_code").alias("code")
+    )
     counts = feed_month_counts(t, listed_codes)
     j = gaps.join(
         counts,

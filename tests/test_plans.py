@@ -4,7 +4,7 @@ import contextlib
 import io
 import re
 
-from aforo.plans import feeds
+from aforo.plans import feeds, quality
 from aforo.sources.tables import LandedTables
 
 
@@ -33,3 +33,17 @@ def test_monthly_mean_combines_before_the_shuffle(spark, sf_small):
     plan = formatted(feeds.raw_daily_monthly(t.daily_lines))
     assert "partial_avg" in plan
     assert "ReadSchema: struct<raw_line:string>" in plan
+
+
+def test_gap_audit_parses_dates_of_listed_gauges_only_and_shuffles_no_reading(spark, sf_small):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "100k")
+    try:
+        plan = formatted(quality.listed_gap_audit(spark, sf_small))
+    finally:
+        spark.conf.set(threshold, before)
+    conditions = re.findall(r"Condition : (.*)", plan)
+    assert conditions and not any("fecha" in c or "{4}" in c for c in conditions)
+    shuffled = re.findall(r"hashpartitioning\((\w+)", plan)
+    assert set(shuffled) == {"layout"}
